@@ -135,7 +135,9 @@ def transitive_right_residual(
         .where(F.col("__run_seeded"))
         .select(*[to_col(g) for g in group], F.col(DAY))
     )
-    return right_only.withColumn(DAY, parse_day(date)).join(explained, [*group, DAY], "left_anti").drop(DAY)
+    return right_only.withColumn(DAY, parse_day(date)).join(explained, [*group, DAY], "left_anti").select(
+        *[to_col(c) for c in right_only.columns]
+    )
 
 
 def drift_clusters(

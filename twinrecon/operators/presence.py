@@ -41,11 +41,16 @@ def one_sided(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[D
     Duplicates are kept, and a row with a NULL key part is always one-sided.
     """
     keys = list(keys)
-    left_only = left.join(right.select(*[to_col(k) for k in keys]), keys, "left_anti")
-    right_only = right.join(left.select(*[to_col(k) for k in keys]), keys, "left_anti")
+    left_only = keep_order(left.join(right.select(*[to_col(k) for k in keys]), keys, "left_anti"), left)
+    right_only = keep_order(right.join(left.select(*[to_col(k) for k in keys]), keys, "left_anti"), right)
     return left_only, right_only
 
 
+def keep_order(joined: DataFrame, like: DataFrame) -> DataFrame:
+    """``joined`` with the columns of ``like`` in their order (a join on names puts keys first)."""
+    return joined.select(*[to_col(c) for c in like.columns])
+
+
 def flag_one_sided(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str = "one_sided") -> DataFrame:
     """``df`` with a boolean ``flag``: true when no row of ``other`` has an equal key."""
     keys = list(keys)
@@ -269,7 +274,7 @@ def left_residual(
     group = list(group)
     ls = suffixes[0]
     paired = pairs.select(*[to_col(g) for g in group], F.col(quote(date + ls)).alias(date)).distinct()
-    return left_only.join(paired, [*group, date], "left_anti")
+    return keep_order(left_only.join(paired, [*group, date], "left_anti"), left_only)
 
 
 def right_residual(
@@ -291,11 +296,11 @@ def right_residual(
     rs = suffixes[1]
     if rounds == 1:
         paired = pairs_with_counts.select(*[to_col(g) for g in group], F.col(quote(date + rs)).alias(date)).distinct()
-        return right_only.join(paired, [*group, date], "left_anti")
+        return keep_order(right_only.join(paired, [*group, date], "left_anti"), right_only)
     if rounds != 2:
         raise ValueError("rounds must be 1 or 2")
     covered = covered_days(pairs_with_counts, group, DAY + rs, days)
-    return right_only.withColumn(DAY, parse_day(date)).join(covered, [*group, DAY], "left_anti").drop(DAY)
+    return keep_order(right_only.withColumn(DAY, parse_day(date)).join(covered, [*group, DAY], "left_anti"), right_only)
 
 
 def _tag_sides(left: DataFrame, right: DataFrame) -> DataFrame:

@@ -85,7 +85,7 @@ def shared_date_filter(df: DataFrame, other: DataFrame, date: str) -> DataFrame:
     it when its measured size is small.  A NULL date never qualifies.
     """
     dates = other.select(to_col(date)).where(to_col(date).isNotNull()).distinct()
-    return df.join(dates, date, "left_semi")
+    return df.join(dates, date, "left_semi").select(*[to_col(c) for c in df.columns])
 
 
 def compare_columns(

@@ -202,7 +202,7 @@ rd AS (SELECT esn, {sql_day('event_date')} AS d, min(event_date) AS event_date F
 lx AS (SELECT row_number() OVER () AS rid, esn, event_date, {sql_day('event_date')} AS d FROM lo),
 best AS (SELECT rid, rd.event_date AS event_date_right, {sql_days_between('lx.d', 'rd.d')} AS date_diff,
                 row_number() OVER (PARTITION BY rid ORDER BY abs(datediff('day', rd.d, lx.d)), rd.d) AS k
-         FROM lx JOIN rd ON lx.esn = rd.esn)
+         FROM lx JOIN rd ON lx.esn = rd.esn AND lx.d IS NOT NULL)
 SELECT lx.esn, lx.event_date AS event_date_left, best.event_date_right, best.date_diff
 FROM lx LEFT JOIN best ON best.rid = lx.rid AND best.k = 1
 """

@@ -552,3 +552,15 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 CSV_SINK_SQL = "SELECT * FROM washes_left"
+
+
+# The streaming reports end with the same rows as these batch statements.
+STREAMING_RIGHT_ONLY_SQL = f"""
+WITH {WASH_ONE_SIDED}
+SELECT * FROM ro
+"""
+
+STREAMING_DAILY_COUNTS_SQL = f"""
+SELECT {sql_day('wash_date')} AS wash_day, count(*) AS rows, max(loaded_at) AS last_loaded_at
+FROM washes_right GROUP BY 1
+"""
