@@ -81,3 +81,8 @@ def require_columns(df: DataFrame, names: Iterable[str], what: str) -> None:
     for n in names:
         if n not in have:
             raise ValueError(f"{what} lacks column {n!r}")
+
+
+def as_text(df: DataFrame) -> DataFrame:
+    """Every column cast to text, as a header CSV reader would give it; text columns untouched."""
+    return df.select(*[to_col(c) if t == "string" else to_col(c).cast("string").alias(c) for c, t in df.dtypes])
