@@ -36,6 +36,9 @@ CASES = {
     "duplicate_keys": (washes.duplicate_keys, washes.DUPLICATE_KEYS_SQL),
     "unparseable_dates": (washes.unparseable_dates, washes.UNPARSEABLE_DATES_SQL),
     "csv_sink": (washes.csv_sink, washes.CSV_SINK_SQL),
+    "attribution_by_engine": (washes.attribution_by_engine, washes.ATTRIBUTION_BY_ENGINE_SQL),
+    "residual_age": (washes.residual_age, washes.RESIDUAL_AGE_SQL),
+    "skew_profile": (washes.skew_profile, washes.SKEW_PROFILE_SQL),
     "verdict_counts": (stats.verdict_counts_report, stats.VERDICT_COUNTS_SQL),
     "truncate_to_day": (stats.truncate_to_day_report, stats.TRUNCATE_TO_DAY_SQL),
     "day_difference": (stats.day_difference_report, stats.DAY_DIFFERENCE_SQL),

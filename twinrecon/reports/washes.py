@@ -9,11 +9,11 @@ named like the tables; the tests compare the two.
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame, SparkSession
+from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from ..functions import normalize_prefix, parse_day
-from ..operators.attribution import column_attribution, mismatch_count
+from ..operators.attribution import attribution_by_first_column, column_attribution, mismatch_count
 from ..operators.columns import derive_columns, sort_by_key
 from ..operators.drift import drift_clusters, transitive_right_residual
 from ..operators.presence import (
@@ -564,3 +564,118 @@ STREAMING_DAILY_COUNTS_SQL = f"""
 SELECT {sql_day('wash_date')} AS wash_day, count(*) AS rows, max(loaded_at) AS last_loaded_at
 FROM washes_right GROUP BY 1
 """
+
+
+# ---------------------------------------------------------------- further reports
+
+def attribution_by_engine(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Column attribution within each engine serial: which column makes that engine's rows lose their partner.
+
+    Rows with a NULL serial are left out; summing an engine's nets gives its
+    mismatching rows.  The left family is cut to its prefix, as in the job.
+    """
+    left, right = _sides(spark, data_dir)
+    return attribution_by_first_column(left, right, ATTRIBUTION_COLUMNS, {"engine_family": normalize_prefix})
+
+
+def _attribution_by_engine_sql() -> str:
+    cols = ATTRIBUTION_COLUMNS
+    parts = []
+    for k in range(1, len(cols) + 1):
+        cond = " AND ".join(f"r.{c} = l.{c}" for c in cols[:k])
+        parts.append(
+            f"SELECT esn, {k} AS position, '{cols[k-1]}' AS \"column\", sum(n) AS cumulative FROM ("
+            f"SELECT l.esn, count(*) AS n FROM nl l WHERE l.esn IS NOT NULL AND NOT EXISTS (SELECT 1 FROM washes_right r WHERE {cond}) GROUP BY 1 "
+            f"UNION ALL SELECT r.esn, count(*) FROM washes_right r WHERE r.esn IS NOT NULL AND NOT EXISTS (SELECT 1 FROM nl l WHERE {cond}) GROUP BY 1"
+            f") GROUP BY esn"
+        )
+    union = "\nUNION ALL\n".join(parts)
+    return f"""
+WITH nl AS {_NORM_LEFT},
+e AS (SELECT esn FROM washes_left WHERE esn IS NOT NULL UNION SELECT esn FROM washes_right WHERE esn IS NOT NULL),
+p AS (SELECT * FROM (VALUES {", ".join(f"({i + 1}, '{c}')" for i, c in enumerate(cols))}) t(position, "column")),
+m AS ({union}),
+full_m AS (SELECT e.esn, p.position, p."column", coalesce(m.cumulative, 0) AS cumulative
+           FROM e CROSS JOIN p LEFT JOIN m ON m.esn = e.esn AND m.position = p.position)
+SELECT esn, CAST(position AS INTEGER) AS position, "column", CAST(cumulative AS BIGINT) AS cumulative,
+       CAST(cumulative - coalesce(lag(cumulative) OVER (PARTITION BY esn ORDER BY position), 0) AS BIGINT) AS net
+FROM full_m
+"""
+
+
+ATTRIBUTION_BY_ENGINE_SQL = _attribution_by_engine_sql()
+
+# Load-delay classes of right rows, by whole days from the wash day to the load time.
+DELAY_CLASSES = [("same day", 0, 0), ("1-3 days", 1, 3), ("4-19 days", 4, 19), ("20-99 days", 20, 99), ("100+ days", 100, None)]
+
+
+def residual_age(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right rows, one-sided rows and residuals by how long after the wash they were loaded.
+
+    Separates late deliveries (large delays) from events the left system
+    never had.  ``delay_class`` is one of the fixed classes, ``no day`` for
+    rows whose date has no day, or ``loaded before wash`` for a negative delay.
+    """
+    _, right, lo, ro = _one_sided(spark, data_dir)
+    pairs = _pairs(lo, ro)
+    rres = right_residual(ro, pairs, GROUP, DATE, 7, 2)
+    delay = F.datediff(F.to_date("loaded_at"), parse_day(DATE))
+    label = F.when(delay.isNull(), "no day").when(delay < 0, "loaded before wash")
+    for name, lo_d, hi_d in DELAY_CLASSES:
+        cond = delay >= lo_d if hi_d is None else delay.between(lo_d, hi_d)
+        label = label.when(cond, name)
+    kinds = [("right_rows", right), ("right_only", ro), ("right_residual", rres)]
+    tagged = None
+    for k, df in kinds:
+        part = df.select(label.alias("delay_class"), F.lit(k).alias("__kind"))
+        tagged = part if tagged is None else tagged.unionByName(part)
+    return tagged.groupBy("delay_class").agg(*[F.count_if(F.col("__kind") == k).cast("bigint").alias(k) for k, _ in kinds])
+
+
+def _delay_sql(x: str) -> str:
+    d = f"datediff('day', {sql_day(x + '.wash_date')}, CAST({x}.loaded_at AS DATE))"
+    cases = " ".join(
+        f"WHEN {d} BETWEEN {lo} AND {hi} THEN '{name}'" if hi is not None else f"WHEN {d} >= {lo} THEN '{name}'"
+        for name, lo, hi in DELAY_CLASSES
+    )
+    return f"(CASE WHEN {d} IS NULL THEN 'no day' WHEN {d} < 0 THEN 'loaded before wash' {cases} END)"
+
+
+RESIDUAL_AGE_SQL = f"""
+WITH {_residual_ctes()},
+t AS (SELECT {_delay_sql('w')} AS delay_class, 'right_rows' AS k FROM washes_right w
+      UNION ALL SELECT {_delay_sql('ro')}, 'right_only' FROM ro
+      UNION ALL SELECT {_delay_sql('rres')}, 'right_residual' FROM rres)
+SELECT delay_class, count(*) FILTER (WHERE k = 'right_rows') AS right_rows,
+       count(*) FILTER (WHERE k = 'right_only') AS right_only, count(*) FILTER (WHERE k = 'right_residual') AS right_residual
+FROM t GROUP BY delay_class
+"""
+
+
+def skew_profile(spark: SparkSession, data_dir: str, top: int = 20) -> DataFrame:
+    """Per side, the ``top`` engine serials holding the most rows, with their share of the side.
+
+    A pooled placeholder serial shows up first; its share tells how much one
+    key can weigh on a join or a window.  Ties rank by serial; NULL serials
+    count as one serial.
+    """
+    left, right = _sides(spark, data_dir)
+    tagged = left.select(F.lit("left").alias("side"), "esn").unionByName(right.select(F.lit("right").alias("side"), "esn"))
+    per = tagged.groupBy("side", "esn").agg(F.count(F.lit(1)).alias("rows"))
+    # One row per side: a bounded table to attach each side's total to its top list.
+    totals = tagged.groupBy("side").agg(F.count(F.lit(1)).alias("__total"))
+    w = Window.partitionBy("side").orderBy(F.col("rows").desc(), F.col("esn").asc_nulls_first())
+    ranked = per.withColumn("rank", F.row_number().over(w).cast("int")).where(F.col("rank") <= top)
+    return ranked.join(F.broadcast(totals), "side").select(
+        "side", "rank", "esn", F.col("rows").cast("bigint").alias("rows"), (F.col("rows") / F.col("__total")).alias("share")
+    )
+
+
+SKEW_PROFILE_SQL = """
+WITH s AS (
+  SELECT 'left' AS side, esn, count(*) AS rows, count(*) / sum(count(*)) OVER () AS share FROM washes_left GROUP BY esn
+  UNION ALL
+  SELECT 'right', esn, count(*), count(*) / sum(count(*)) OVER () FROM washes_right GROUP BY esn),
+r AS (SELECT *, row_number() OVER (PARTITION BY side ORDER BY rows DESC, esn ASC NULLS FIRST) AS rank FROM s)
+SELECT side, CAST(rank AS INTEGER) AS rank, esn, CAST(rows AS BIGINT) AS rows, share FROM r WHERE rank <= 20
+"""
