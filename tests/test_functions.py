@@ -84,6 +84,7 @@ def test_parse_day(spark):
 
 
 def test_parse_day_never_fails_under_ansi(spark):
+    before = spark.conf.get("spark.sql.ansi.enabled")
     spark.conf.set("spark.sql.ansi.enabled", "true")
     try:
         df = spark.createDataFrame([(c[0],) for c in DAY_CASES], "s string")
@@ -91,7 +92,7 @@ def test_parse_day_never_fails_under_ansi(spark):
         df2 = spark.createDataFrame(VERDICT_CASES, "l string, r string, v string, d double")
         assert len(df2.select(percent_difference("l", "r")).collect()) == len(VERDICT_CASES)
     finally:
-        spark.conf.set("spark.sql.ansi.enabled", "false")
+        spark.conf.set("spark.sql.ansi.enabled", before)
 
 
 def test_truncate_and_prefix(spark):

@@ -39,6 +39,8 @@ CASES = {
     "attribution_by_engine": (washes.attribution_by_engine, washes.ATTRIBUTION_BY_ENGINE_SQL),
     "residual_age": (washes.residual_age, washes.RESIDUAL_AGE_SQL),
     "skew_profile": (washes.skew_profile, washes.SKEW_PROFILE_SQL),
+    "drift_direction": (washes.drift_direction, washes.DRIFT_DIRECTION_SQL),
+    "source_type_confusion": (washes.source_type_confusion, washes.SOURCE_TYPE_CONFUSION_SQL),
     "verdict_counts": (stats.verdict_counts_report, stats.VERDICT_COUNTS_SQL),
     "truncate_to_day": (stats.truncate_to_day_report, stats.TRUNCATE_TO_DAY_SQL),
     "day_difference": (stats.day_difference_report, stats.DAY_DIFFERENCE_SQL),
@@ -97,3 +99,28 @@ def test_presence_summary_agrees_with_parts(spark, data_root):
     assert summary == expected
     written = [r["count"] for r in washes.reconcile_presence_job(spark, data_dir).orderBy("position").collect()]
     assert written == summary
+
+
+def test_value_drift_by_month_counts_and_quantiles(spark, data_root):
+    import duckdb
+
+    data_dir = os.path.join(data_root, "odd")
+    got = {(r.month, r.measure): r for r in stats.value_drift_by_month(spark, data_dir).collect()}
+    long = stats.measure_reports_report(spark, data_dir).where("measure != 'event_type'").toPandas()
+    con = duckdb.connect()
+    con.register("m", long)
+    exact = con.execute(
+        "SELECT CASE WHEN regexp_full_match(event_date, '[0-9]{4}-[0-9]{2}-[0-9]{2}') AND TRY_CAST(event_date AS DATE) IS NOT NULL "
+        "THEN substr(event_date, 1, 7) END AS month, measure, count(*) AS n, count(*) FILTER (WHERE verdict = 'Not Matched') AS nm, "
+        "list(abs(difference) ORDER BY abs(difference)) FILTER (WHERE difference IS NOT NULL) AS vals FROM m GROUP BY 1, 2"
+    ).fetchall()
+    assert len(exact) == len(got)
+    for month, measure, n, nm, vals in exact:
+        row = got[(month, measure)]
+        assert (row.aligned_rows, row.not_matched) == (n, nm)
+        if not vals:
+            assert row.median_abs_difference is None
+            continue
+        for p, v in ((0.5, row.median_abs_difference), (0.9, row.p90_abs_difference)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - p * len(vals)) for r in ranks) <= max(1.0, 0.01 * len(vals))

@@ -589,3 +589,31 @@ def measure_report_sink(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 MEASURE_REPORT_SINK_SQL = _long_sql([BFR, AFT], [BFR, AFT])
+
+
+def value_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per month of event and margin measure: aligned rows, Not Matched rows and approximate difference quantiles.
+
+    ``month`` is the first seven characters of the cut event date (NULL when
+    the date has no day).  ``median_abs_difference`` and ``p90_abs_difference``
+    come from ``percentile_approx`` over the absolute non-NULL differences;
+    it merges per-task sketches, so no month is gathered in one place.
+    """
+    measures = [BFR, AFT]
+    aligned = _aligned(spark, data_dir, measures)
+    long = measure_reports(aligned, KEYS, measures, measures).withColumn(
+        "month", F.when(parse_day("event_date").isNotNull(), F.substring("event_date", 1, 7))
+    )
+    q = F.percentile_approx(F.when(F.col("difference").isNotNull(), F.abs("difference")), [0.5, 0.9], 10000)
+    return long.groupBy("month", "measure").agg(
+        F.count(F.lit(1)).cast("bigint").alias("aligned_rows"),
+        F.count_if(F.col("verdict") == "Not Matched").cast("bigint").alias("not_matched"),
+        q.alias("__q"),
+    ).select(
+        "month",
+        "measure",
+        "aligned_rows",
+        "not_matched",
+        F.col("__q")[0].alias("median_abs_difference"),
+        F.col("__q")[1].alias("p90_abs_difference"),
+    )

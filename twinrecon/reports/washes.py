@@ -679,3 +679,61 @@ WITH s AS (
 r AS (SELECT *, row_number() OVER (PARTITION BY side ORDER BY rows DESC, esn ASC NULLS FIRST) AS rank FROM s)
 SELECT side, CAST(rank AS INTEGER) AS rank, esn, CAST(rows AS BIGINT) AS rows, share FROM r WHERE rank <= 20
 """
+
+
+def drift_direction(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Per engine and wash type, how the right date sits against the left one among near matches.
+
+    ``right_later`` and ``right_earlier`` count distinct near-match pairs whose
+    right day is after or before the left day (``same_day`` when equal);
+    ``mean_shift_days`` is the mean of right day minus left day.  A group
+    whose pairs all lean one way points at a systematic clock or time-zone
+    shift rather than random drift.
+    """
+    _, _, lo, ro = _one_sided(spark, data_dir)
+    pairs = _pairs(lo, ro)
+    shift = F.datediff(F.col(DAY + "_right"), F.col(DAY + "_left"))
+    return pairs.groupBy(*GROUP).agg(
+        F.count(F.lit(1)).cast("bigint").alias("pairs"),
+        F.count_if(shift > 0).cast("bigint").alias("right_later"),
+        F.count_if(shift < 0).cast("bigint").alias("right_earlier"),
+        F.count_if(shift == 0).cast("bigint").alias("same_day"),
+        F.avg(shift).alias("mean_shift_days"),
+    )
+
+
+DRIFT_DIRECTION_SQL = f"""
+WITH {WASH_ONE_SIDED}, {wash_pairs()},
+s AS (SELECT esn, wash_type, {sql_days_between('right_day', sql_day('wash_date_left'))} AS shift FROM pairs)
+SELECT esn, wash_type, count(*) AS pairs, count(*) FILTER (WHERE shift > 0) AS right_later,
+       count(*) FILTER (WHERE shift < 0) AS right_earlier, count(*) FILTER (WHERE shift = 0) AS same_day,
+       avg(shift) AS mean_shift_days
+FROM s GROUP BY esn, wash_type
+"""
+
+
+def source_type_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For rows equal on key and wash type, how often each left source label meets each right one.
+
+    Counts row pairs (repeats multiply) per ``(left_source_type,
+    right_source_type)``; off-diagonal cells show which labels one system
+    rewrites.  Each side is first counted per key, type and label, so
+    repeated rows never multiply inside the join.
+    """
+    left, right = _sides(spark, data_dir)
+    on = [*KEYS, "wash_type"]
+
+    def counted(df: DataFrame, label: str, n: str) -> DataFrame:
+        return df.groupBy(*on, F.col("source_type").alias(label)).agg(F.count(F.lit(1)).alias(n))
+
+    joined = counted(left, "left_source_type", "__nl").join(counted(right, "right_source_type", "__nr"), on, "inner")
+    return joined.groupBy("left_source_type", "right_source_type").agg(
+        F.sum(F.col("__nl") * F.col("__nr")).cast("bigint").alias("pairs")
+    )
+
+
+SOURCE_TYPE_CONFUSION_SQL = """
+SELECT l.source_type AS left_source_type, r.source_type AS right_source_type, count(*) AS pairs
+FROM washes_left l JOIN washes_right r ON l.esn = r.esn AND l.wash_date = r.wash_date AND l.wash_type = r.wash_type
+GROUP BY 1, 2
+"""
