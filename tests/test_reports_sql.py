@@ -48,6 +48,8 @@ CASES = {
     "percent_difference": (stats.percent_difference_report, stats.PERCENT_DIFFERENCE_SQL),
     "missing_date_gaps": (stats.missing_date_gaps_report, stats.MISSING_DATE_GAPS_SQL),
     "compare_columns": (stats.compare_columns_report, stats.COMPARE_COLUMNS_SQL),
+    "align_records": (stats.align_records, stats.ALIGN_RECORDS_SQL),
+    "consolidated_comparison": (stats.consolidated_comparison, stats.CONSOLIDATED_COMPARISON_SQL),
     "measure_reports": (stats.measure_reports_report, stats.MEASURE_REPORTS_SQL),
     "mismatch_reports": (stats.mismatch_reports, stats.MISMATCH_REPORTS_SQL),
     "verdict_filter": (stats.verdict_filter_report, stats.VERDICT_FILTER_SQL),

@@ -617,3 +617,39 @@ def value_drift_by_month(spark: SparkSession, data_dir: str) -> DataFrame:
         F.col("__q")[0].alias("median_abs_difference"),
         F.col("__q")[1].alias("p90_abs_difference"),
     )
+
+
+def align_records(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both sides' values on one row per key match: key, every shared column with ``_left``, then with ``_right``."""
+    lp, rp = _prepared(spark, data_dir)
+    return align(lp, rp, KEYS)
+
+
+def consolidated_comparison(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The wide report: aligned rows with verdicts and differences for both margin measures appended."""
+    lp, rp = _prepared(spark, data_dir)
+    return compare_columns(align(lp, rp, KEYS), [BFR, AFT], [BFR, AFT], KEYS)
+
+
+def _wide_select() -> str:
+    names = [
+        "event_type", "current_shop_visit_count", "shop_visit", "org_key_column", "engine_family", "source_type",
+        "event_date_prev", "event_date_next", "tk_egthdm_bfr", "tk_egthdm_aft", "tk_egthdm_det_rate_prev",
+        "tk_egthdm_det_rate_next", "tk_egthdm_prev", "tk_egthdm_next", "tk_egthdm_rec", "tk_egthdm_delta_prev",
+        "flight_dttm", "rdf_sedi_ecsn", "rdf_sedi_ecsv", "engine_type", "aircraft_id", "engine_position", "fleet",
+        "flight_dttm_next", "ecsw", "esn_run_no", "customer", "operator_name", "engine_model", "zone", "region",
+        "country", "tk_egthdm_init", "tk_egthdm_delta_init", "tk_egthdm_ret", "category_count", "shift_cause_flag",
+        "shift_cause", "install_date",
+    ]
+    return ", ".join([f"l.{c} AS {c}_left" for c in names] + [f"r.{c} AS {c}_right" for c in names])
+
+
+ALIGN_RECORDS_SQL = f"{_JOINED} SELECT l.esn, l.event_date, {_wide_select()} {_LR}"
+
+CONSOLIDATED_COMPARISON_SQL = (
+    f"{_JOINED} SELECT l.esn, l.event_date, {_wide_select()}, "
+    + ", ".join(
+        f"{_verdict_sql(m)} AS {m}_comparison, {sql_percent_difference(f'l.{m}', f'r.{m}')} AS {m}_difference" for m in [BFR, AFT]
+    )
+    + f" {_LR}"
+)
