@@ -548,7 +548,7 @@ def csv_sink(spark: SparkSession, data_dir: str) -> DataFrame:
     path = fresh_dir(spark, "csv_sink")
     write_extract(left, path)
     write_extract(left, path)
-    return read_extract(spark, path)
+    return read_extract(spark, path, multiline=True)
 
 
 CSV_SINK_SQL = "SELECT * FROM washes_left"
