@@ -39,13 +39,23 @@ def one_sided(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> tuple[D
     """Whole rows whose key has no partner on the other side, both ways.
 
     Duplicates are kept, and a row with a NULL key part is always one-sided.
+    Each anti join looks up the other side's *distinct* non-NULL keys, reduced
+    by partial aggregation before the shuffle, so a key repeated on millions
+    of rows costs one lookup entry instead of a hot task on the build side.
     """
     keys = list(keys)
-    left_only = keep_order(left.join(right.select(*[to_col(k) for k in keys]), keys, "left_anti"), left)
-    right_only = keep_order(right.join(left.select(*[to_col(k) for k in keys]), keys, "left_anti"), right)
+    left_keys = distinct_keys(left, keys)
+    right_keys = distinct_keys(right, keys)
+    left_only = keep_order(left.join(right_keys, keys, "left_anti"), left)
+    right_only = keep_order(right.join(left_keys, keys, "left_anti"), right)
     return left_only, right_only
 
 
+def distinct_keys(df: DataFrame, keys: Sequence[str]) -> DataFrame:
+    """The distinct key tuples of ``df`` without a NULL part (those never match)."""
+    return df.select(*[to_col(k) for k in keys]).dropna().distinct()
+
+
 def keep_order(joined: DataFrame, like: DataFrame) -> DataFrame:
     """``joined`` with the columns of ``like`` in their order (a join on names puts keys first)."""
     return joined.select(*[to_col(c) for c in like.columns])
@@ -54,7 +64,7 @@ def keep_order(joined: DataFrame, like: DataFrame) -> DataFrame:
 def flag_one_sided(df: DataFrame, other: DataFrame, keys: Sequence[str], flag: str = "one_sided") -> DataFrame:
     """``df`` with a boolean ``flag``: true when no row of ``other`` has an equal key."""
     keys = list(keys)
-    hits = other.select(*[to_col(k) for k in keys]).dropna().distinct().withColumn("__hit", F.lit(True))
+    hits = distinct_keys(other, keys).withColumn("__hit", F.lit(True))
     return df.join(hits, keys, "left").withColumn(flag, F.col("__hit").isNull()).drop("__hit")
 
 
