@@ -13,7 +13,6 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
-from .._compat import quote
 from ..functions import match_verdict, matched_label_col, mismatched_label_col, parse_day, percent_difference, truncate_to_day
 from ..operators.columns import (
     common_columns,
@@ -59,9 +58,6 @@ def _aligned(spark: SparkSession, data_dir: str, measures=None) -> DataFrame:
     return align(lp, rp, KEYS, columns=measures)
 
 
-_ALIGNED_SQL = f"WITH {STATS_SIDES}, a AS (SELECT * FROM l JOIN r USING (esn, event_date))"
-
-
 def _verdict_sql(m: str) -> str:
     return f"CASE WHEN l.{m} = r.{m} THEN 'Matched' ELSE 'Not Matched' END"
 
