@@ -737,3 +737,57 @@ SELECT l.source_type AS left_source_type, r.source_type AS right_source_type, co
 FROM washes_left l JOIN washes_right r ON l.esn = r.esn AND l.wash_date = r.wash_date AND l.wash_type = r.wash_type
 GROUP BY 1, 2
 """
+
+
+def family_confusion(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For rows equal on key and wash type: how often each left family prefix meets each right family text.
+
+    The attribution cuts the left family to its prefix before comparing;
+    this table shows whether that is enough (``TX40`` against ``TX40`` on the
+    diagonal) or whether the right side writes families differently (case,
+    spaces).  Row pairs count with repeats; each side is counted per key,
+    type and family before the join.
+    """
+    left, right = _sides(spark, data_dir)
+    on = [*KEYS, "wash_type"]
+    lc = left.groupBy(*on, normalize_prefix("engine_family").alias("left_family_prefix")).agg(F.count(F.lit(1)).alias("__nl"))
+    rc = right.groupBy(*on, F.col("engine_family").alias("right_family")).agg(F.count(F.lit(1)).alias("__nr"))
+    return lc.join(rc, on, "inner").groupBy("left_family_prefix", "right_family").agg(
+        F.sum(F.col("__nl") * F.col("__nr")).cast("bigint").alias("pairs")
+    )
+
+
+FAMILY_CONFUSION_SQL = """
+SELECT trim(split_part(l.engine_family, '-', 1)) AS left_family_prefix, r.engine_family AS right_family, count(*) AS pairs
+FROM washes_left l JOIN washes_right r ON l.esn = r.esn AND l.wash_date = r.wash_date AND l.wash_type = r.wash_type
+GROUP BY 1, 2
+"""
+
+LATE_DAYS = 20
+
+
+def late_delivery_matches(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Right rows loaded 20 or more days after their wash day, per load month, and how many still match the left.
+
+    ``late_rows`` are right rows with a day loaded at least 20 days after it;
+    ``matched`` those whose key a left row has; ``one_sided`` the rest.  A
+    late row that matches shows a delivery delay, not a missing event.
+    """
+    left, right = _sides(spark, data_dir)
+    flagged = flag_one_sided(right.select(*KEYS, "loaded_at"), left, KEYS)
+    late = flagged.where(F.datediff(F.to_date("loaded_at"), parse_day(DATE)) >= LATE_DAYS)
+    return late.groupBy(F.date_format("loaded_at", "yyyy-MM").alias("load_month")).agg(
+        F.count(F.lit(1)).cast("bigint").alias("late_rows"),
+        F.count_if(~F.col("one_sided")).cast("bigint").alias("matched"),
+        F.count_if(F.col("one_sided")).cast("bigint").alias("one_sided"),
+    )
+
+
+LATE_DELIVERY_MATCHES_SQL = f"""
+WITH f AS (SELECT r.loaded_at, NOT EXISTS (SELECT 1 FROM washes_left l WHERE l.esn = r.esn AND l.wash_date = r.wash_date) AS one_sided
+           FROM washes_right r
+           WHERE datediff('day', {sql_day('r.wash_date')}, CAST(r.loaded_at AS DATE)) >= {LATE_DAYS})
+SELECT strftime(loaded_at, '%Y-%m') AS load_month, count(*) AS late_rows,
+       count(*) FILTER (WHERE NOT one_sided) AS matched, count(*) FILTER (WHERE one_sided) AS one_sided
+FROM f GROUP BY 1
+"""

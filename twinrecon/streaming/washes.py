@@ -124,7 +124,9 @@ def start_near_matches(
     batch, written with overwrite so a replayed batch replaces its own
     output.  A left row is still unmatched when no right key seen so far
     (this batch included) equals its key.  :func:`read_near_matches` gives
-    the current result.
+    the current result.  Like any stream-static join, each micro-batch reads
+    the left table again; persist ``left`` (or a narrowed copy) before starting
+    when batches are frequent.
     """
     keys = list(keys)
     spark = left.sparkSession
