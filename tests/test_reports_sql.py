@@ -1,4 +1,4 @@
-"""Every report with a reference SQL statement returns the same rows as DuckDB does.
+"""Every report with a SQL statement of its result returns the same rows as DuckDB does.
 
 Runs on the smallest tables and on the small copy with NULLs, repeated rows
 and repeated keys.

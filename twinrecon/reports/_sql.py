@@ -1,4 +1,4 @@
-"""Shared fragments of the reference SQL the reports are tested against.
+"""Shared fragments of the SQL statements the reports are tested against.
 
 The SQL is written for DuckDB over views named like the tables.  It states
 what each report returns in the plainest way (correlated ``NOT EXISTS``,
