@@ -27,6 +27,7 @@ from pyspark.sql import functions as F
 
 from .._compat import quote, to_col
 from ..functions import parse_day
+from .pairing import LEFT_N, PAIRS_PER_TASK, RIGHT_N, distinct_with_counts, pair_within_groups, repeat_by
 
 DAY = "__day"
 BUCKET = "__bucket"
@@ -194,14 +195,17 @@ def candidate_pairs(
     date: str,
     attrs: Sequence[str] | None = None,
     suffixes: tuple[str, str] = SUFFIXES,
+    pairs_per_task: int = PAIRS_PER_TASK,
 ) -> DataFrame:
     """Full outer pairing of one-sided rows on the group, with the absolute day distance.
 
     Every left row meets every right row of its group (repeats multiply);
     rows without a partner come alone.  The output is quadratic per group by
-    definition; it stays lazy.  Written as an inner join plus two anti joins
-    so that adaptive execution can split a skewed group across tasks, which
-    it cannot do for a full outer join.
+    definition; it stays lazy.  Pairs are formed between distinct rows with
+    :func:`~twinrecon.operators.pairing.pair_within_groups`, which spreads a
+    group with many pairs over several tasks, and repeats are restored after
+    the join; rows alone come from anti joins against the other side's
+    distinct groups.
     """
     group = list(group)
     attrs = list(attrs) if attrs is not None else pair_attributes(left_only, right_only, group, date)
@@ -210,14 +214,22 @@ def candidate_pairs(
     rsel = right_only.select(*[to_col(c) for c in [*group, *attrs]])
     lsuf = lsel.withColumnsRenamed({a: a + ls for a in attrs})
     rsuf = rsel.withColumnsRenamed({a: a + rs for a in attrs})
-    out_cols = [*group, *[a + ls for a in attrs], *[a + rs for a in attrs]]
-    both = lsuf.join(rsuf, group, "inner")
-    left_alone = lsuf.join(rsel.select(*[to_col(g) for g in group]), group, "left_anti")
-    right_alone = rsuf.join(lsel.select(*[to_col(g) for g in group]), group, "left_anti")
+    lcols = [a + ls for a in attrs]
+    rcols = [a + rs for a in attrs]
+    out_cols = [*group, *lcols, *rcols]
+    paired = pair_within_groups(
+        distinct_with_counts(lsuf, [*group, *lcols], LEFT_N),
+        distinct_with_counts(rsuf, [*group, *rcols], RIGHT_N),
+        group,
+        pairs_per_task,
+    )
+    both = repeat_by(paired, F.col(LEFT_N) * F.col(RIGHT_N)).select(*out_cols)
+    left_alone = lsuf.join(distinct_keys(rsel, group), group, "left_anti")
+    right_alone = rsuf.join(distinct_keys(lsel, group), group, "left_anti")
     for a in attrs:
         left_alone = left_alone.withColumn(a + rs, F.lit(None).cast(rsuf.schema[a + rs].dataType))
         right_alone = right_alone.withColumn(a + ls, F.lit(None).cast(lsuf.schema[a + ls].dataType))
-    out = both.select(*out_cols).unionByName(left_alone.select(*out_cols)).unionByName(right_alone.select(*out_cols))
+    out = both.unionByName(left_alone.select(*out_cols)).unionByName(right_alone.select(*out_cols))
     diff = F.abs(F.datediff(parse_day(date + ls), parse_day(date + rs))).cast("int")
     return out.withColumn("date_diff", diff)
 
