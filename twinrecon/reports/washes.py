@@ -16,6 +16,7 @@ from ..functions import normalize_prefix, parse_day
 from ..operators.attribution import attribution_by_first_column, column_attribution, mismatch_count
 from ..operators.columns import derive_columns, sort_by_key
 from ..operators.drift import drift_clusters, transitive_right_residual
+from ..operators.pairing import repeat_by
 from ..operators.presence import (
     DAY,
     LEFT_COUNT,
@@ -248,11 +249,8 @@ def tolerance_filter_report(spark: SparkSession, data_dir: str) -> DataFrame:
     full group pairing.
     """
     _, _, lo, ro = _one_sided(spark, data_dir)
-    pairs = _pairs(lo, ro)
-    copies = F.explode(F.array_repeat(F.lit(0), (F.col(LEFT_COUNT) * F.col(RIGHT_COUNT)).cast("int")))
-    return tolerance_filter(pairs.withColumn("__copy", copies), 7).drop(
-        "__copy", LEFT_COUNT, RIGHT_COUNT, DAY + "_left", DAY + "_right"
-    )
+    pairs = repeat_by(_pairs(lo, ro), F.col(LEFT_COUNT) * F.col(RIGHT_COUNT))
+    return tolerance_filter(pairs, 7).drop(LEFT_COUNT, RIGHT_COUNT, DAY + "_left", DAY + "_right")
 
 
 TOLERANCE_FILTER_SQL = f"""
