@@ -59,6 +59,9 @@ CASES = {
     "missing_events": (stats.missing_events, stats.MISSING_EVENTS_SQL),
     "drop_index_column": (stats.drop_index_column_report, stats.DROP_INDEX_COLUMN_SQL),
     "select_columns": (stats.select_columns_report, stats.SELECT_COLUMNS_SQL),
+    "summary_labels": (stats.summary_labels, stats.SUMMARY_LABELS_SQL),
+    "common_columns": (stats.common_columns_report, stats.COMMON_COLUMNS_SQL),
+    "suffix_columns": (stats.suffix_columns_report, stats.SUFFIX_COLUMNS_SQL),
     "nearest_missing_gap": (stats.nearest_missing_gap_report, stats.NEAREST_MISSING_GAP_SQL),
     "mismatch_kinds": (stats.mismatch_kinds, stats.MISMATCH_KINDS_SQL),
     "column_mismatch_counts": (stats.column_mismatch_counts, stats.COLUMN_MISMATCH_COUNTS_SQL),
@@ -128,3 +131,30 @@ def test_value_drift_by_month_counts_and_quantiles(spark, data_root):
         for p, v in ((0.5, row.median_abs_difference), (0.9, row.p90_abs_difference)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - p * len(vals)) for r in ranks) <= max(1.0, 0.01 * len(vals))
+
+
+def test_sort_by_key_orders_rows_as_text_with_nulls_first(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    got = washes.sort_by_key_report(spark, data_dir).collect()
+
+    def key(r):
+        return ((r.esn is not None, r.esn or ""), (r.wash_date is not None, r.wash_date or ""))
+
+    keys = [key(r) for r in got]
+    assert keys == sorted(keys)
+    from .helpers import spark_rows
+    from twinrecon.sources.tables import read_table
+
+    assert spark_rows(washes.sort_by_key_report(spark, data_dir)) == spark_rows(read_table(spark, data_dir, "washes_right"))
+
+
+def test_approx_difference_quantiles_rank_error(spark, data_root):
+    data_dir = os.path.join(data_root, "odd")
+    got = {r.measure: r for r in stats.approx_difference_quantiles(spark, data_dir).collect()}
+    long = stats.measure_reports_report(spark, data_dir).where("difference IS NOT NULL AND measure != 'event_type'").collect()
+    for measure in ("tk_egthdm_bfr", "tk_egthdm_aft"):
+        vals = sorted(abs(r.difference) for r in long if r.measure == measure)
+        row = got[measure]
+        for p, v in ((0.5, row.q50), (0.9, row.q90), (0.99, row.q99)):
+            ranks = [i + 1 for i, x in enumerate(vals) if x == v]
+            assert ranks and min(abs(r - p * len(vals)) for r in ranks) <= max(1.0, 0.01 * len(vals))

@@ -649,3 +649,41 @@ CONSOLIDATED_COMPARISON_SQL = (
     )
     + f" {_LR}"
 )
+
+
+SUMMARY_LABELS_SQL = """
+SELECT l.column_name,
+       'Number of mismatched events in column (' || upper(l.column_name) || '):' AS mismatched_label,
+       'Number of matched events in column (' || upper(l.column_name) || '):' AS matched_label
+FROM (DESCRIBE engine_stats_left) l JOIN (DESCRIBE engine_stats_right) r ON l.column_name = r.column_name
+WHERE l.column_name <> '_c0'
+"""
+
+COMMON_COLUMNS_SQL = f"""
+SELECT 'left' AS side, esn, event_date, {", ".join(n for n in [
+    "event_type", "current_shop_visit_count", "shop_visit", "org_key_column", "engine_family", "source_type",
+    "event_date_prev", "event_date_next", "tk_egthdm_bfr", "tk_egthdm_aft", "tk_egthdm_det_rate_prev",
+    "tk_egthdm_det_rate_next", "tk_egthdm_prev", "tk_egthdm_next", "tk_egthdm_rec", "tk_egthdm_delta_prev",
+    "flight_dttm", "rdf_sedi_ecsn", "rdf_sedi_ecsv", "engine_type", "aircraft_id", "engine_position", "fleet",
+    "flight_dttm_next", "ecsw", "esn_run_no", "customer", "operator_name", "engine_model", "zone", "region",
+    "country", "tk_egthdm_init", "tk_egthdm_delta_init", "tk_egthdm_ret", "category_count", "shift_cause_flag",
+    "shift_cause", "install_date"])}
+FROM engine_stats_left
+UNION ALL BY NAME
+SELECT 'right' AS side, * EXCLUDE (ecne) FROM engine_stats_right
+"""
+
+# The right statistics table's non-key columns, in its own order.
+_RIGHT_OTHER_COLUMNS = [
+    "tk_egthdm_init", "shop_visit", "flight_dttm_next", "aircraft_id", "engine_position", "tk_egthdm_ret", "country",
+    "rdf_sedi_ecsn", "tk_egthdm_delta_init", "shift_cause", "esn_run_no", "tk_egthdm_rec", "tk_egthdm_aft",
+    "org_key_column", "current_shop_visit_count", "operator_name", "event_date_next", "tk_egthdm_prev", "tk_egthdm_bfr",
+    "tk_egthdm_det_rate_prev", "ecne", "install_date", "zone", "shift_cause_flag", "flight_dttm", "ecsw",
+    "event_date_prev", "tk_egthdm_delta_prev", "category_count", "engine_family", "engine_model", "engine_type",
+    "tk_egthdm_next", "fleet", "customer", "region", "rdf_sedi_ecsv", "event_type", "tk_egthdm_det_rate_next",
+    "source_type",
+]
+
+SUFFIX_COLUMNS_SQL = (
+    "SELECT esn, event_date, " + ", ".join(f"{c} AS {c}_right" for c in _RIGHT_OTHER_COLUMNS) + " FROM engine_stats_right"
+)
