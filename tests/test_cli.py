@@ -8,14 +8,26 @@ from twinrecon.__main__ import main
 from twinrecon.sources.csv import read_extract
 
 
+def _in_part_order(spark, folder):
+    parts = sorted(f for f in os.listdir(folder) if f.startswith("part-") and f.endswith(".csv"))
+    rows = []
+    for part in parts:
+        rows += read_extract(spark, os.path.join(folder, part), multiline=True).collect()
+    return rows
+
+
 def test_presence_from_the_command_line(spark, small_dir, scratch):
     out = os.path.join(scratch, "presence")
     left = os.path.join(small_dir, "washes_left.parquet")
     right = os.path.join(small_dir, "washes_right.parquet")
-    assert main(["presence", left, right, out, "--days", "7"]) == 0
+    assert main(["presence", left, right, out, "--days", "7", "--sorted"]) == 0
     assert sorted(d for d in os.listdir(out)) == ["left_only", "left_residual", "right_only", "right_residual", "summary"]
     summary = read_extract(spark, os.path.join(out, "summary")).collect()
     assert summary[0]["position"] == "1"
+    rows = _in_part_order(spark, os.path.join(out, "left_only"))
+    keys = [((r.esn is not None, r.esn or ""), (r.wash_date is not None, r.wash_date or "")) for r in rows]
+    assert len(keys) == read_extract(spark, os.path.join(out, "left_only")).count()
+    assert keys == sorted(keys)
 
 
 def test_values_from_the_command_line(spark, small_dir, scratch):

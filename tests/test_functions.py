@@ -5,6 +5,8 @@ from __future__ import annotations
 import datetime as dt
 
 import pytest
+from hypothesis import HealthCheck, given, settings
+from hypothesis import strategies as st
 from pyspark.sql import functions as F
 
 from twinrecon.functions import (
@@ -124,3 +126,43 @@ def test_no_python_udf(spark):
     plan = df.select(percent_difference("l", "r"), parse_day("l"), normalize_prefix("l"))._jdf.queryExecution().executedPlan().toString()
     assert "Python" not in plan
     assert F is not None
+
+
+NUMBER_TEXT = st.one_of(
+    st.none(),
+    st.integers(min_value=-10**6, max_value=10**6).map(str),
+    st.floats(min_value=-1e6, max_value=1e6, allow_nan=False).map(lambda x: repr(round(x, 4))),
+    st.sampled_from(["0", "0.0", "NULL", "abc", "", "72.0", "-4"]),
+)
+
+
+def python_difference(lv, rv):
+    def num(t):
+        try:
+            return float(t) if t not in ("", "NULL", "abc") else None
+        except ValueError:
+            return None
+
+    if lv is None and rv is None:
+        return None
+    if lv is None:
+        return num(rv)
+    if rv is None:
+        return num(lv)
+    ln, rn = num(lv), num(rv)
+    if ln is None or rn is None or rn == 0:
+        return None
+    return abs(ln - rn) / rn * 100
+
+
+@settings(max_examples=5, deadline=None, suppress_health_check=list(HealthCheck))
+@given(st.lists(st.tuples(NUMBER_TEXT, NUMBER_TEXT), min_size=1, max_size=40))
+def test_difference_matches_plain_python(spark, pairs):
+    df = spark.createDataFrame(pairs, "l string, r string")
+    got = [r[0] for r in df.select(percent_difference("l", "r")).collect()]
+    for (lv, rv), value in zip(pairs, got):
+        expected = python_difference(lv, rv)
+        if expected is None:
+            assert value is None, (lv, rv, value)
+        else:
+            assert value == pytest.approx(expected, rel=1e-12, abs=1e-12), (lv, rv)

@@ -40,6 +40,7 @@ def main(argv: list[str] | None = None) -> int:
     pres.add_argument("--days", type=int, default=7)
     pres.add_argument("--rounds", type=int, default=2, choices=(1, 2))
     pres.add_argument("--csv", action="store_true")
+    pres.add_argument("--sorted", action="store_true", help="write row reports ordered by key")
     val = sub.add_parser("values", help="verdicts and percentage differences of chosen measures")
     val.add_argument("left")
     val.add_argument("right")
@@ -48,6 +49,7 @@ def main(argv: list[str] | None = None) -> int:
     val.add_argument("--diff", default="")
     val.add_argument("--align", default="key", choices=("key", "date"))
     val.add_argument("--csv", action="store_true")
+    val.add_argument("--sorted", action="store_true", help="write row reports ordered by key")
     spc = sub.add_parser("specs", help="validate and run every job spec of a specs table")
     spc.add_argument("specs")
     spc.add_argument("tables")
@@ -58,11 +60,16 @@ def main(argv: list[str] | None = None) -> int:
     if args.job == "presence":
         summary = run_presence(
             _read(spark, args.left, args.csv), _read(spark, args.right, args.csv), args.out,
-            PresenceSpec(days=args.days, rounds=args.rounds),
+            PresenceSpec(days=args.days, rounds=args.rounds, sort_reports=args.sorted),
         )
     elif args.job == "values":
         measures = _names(args.measures)
-        spec = ValueSpec(measures=measures, diff_measures=tuple(m for m in _names(args.diff) if m in measures), align=args.align)
+        spec = ValueSpec(
+            measures=measures,
+            diff_measures=tuple(m for m in _names(args.diff) if m in measures),
+            align=args.align,
+            sort_reports=args.sorted,
+        )
         summary = run_values(_read(spark, args.left, args.csv), _read(spark, args.right, args.csv), args.out, spec)
     else:
         summary = run_specs(spark.read.parquet(args.specs), read_tables(spark, args.tables, EXTRACT_TABLES), args.out)
