@@ -18,6 +18,7 @@ from __future__ import annotations
 import os
 from collections.abc import Sequence
 
+from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
@@ -42,6 +43,20 @@ def read_landing(spark: SparkSession, folder: str, schema, file_glob: str | None
     return reader.parquet(folder)
 
 
+def materialize_once(df: DataFrame, path: str) -> DataFrame:
+    """``df`` written once as Parquet at ``path`` and read from there; an existing copy is reused.
+
+    The static side of a stream-static job is otherwise recomputed from its
+    source in every micro-batch; a restart finds the copy and reuses it.
+    """
+    spark = df.sparkSession
+    try:
+        return spark.read.parquet(path)
+    except AnalysisException:
+        df.write.mode("overwrite").parquet(path)
+        return spark.read.parquet(path)
+
+
 def right_only_rows(right_stream: DataFrame, left: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
     """Arriving right rows whose key no left row has (NULL keys always pass)."""
     keys = list(keys)
@@ -57,9 +72,16 @@ def start_right_only(
     keys: Sequence[str] = KEYS,
     available_now: bool = True,
 ) -> StreamingQuery:
-    """Append right-only rows to the Parquet table at ``output``, exactly once per arriving row."""
+    """Append right-only rows to the Parquet table at ``output``, exactly once per arriving row.
+
+    The left keys are materialized once under the checkpoint folder, so a
+    micro-batch reads a narrow key table instead of the whole left extract.
+    """
+    left_keys = materialize_once(
+        left.select(*[to_col(k) for k in keys]).dropna().distinct(), os.path.join(checkpoint, "left_keys")
+    )
     writer = (
-        right_only_rows(right_stream, left, keys)
+        right_only_rows(right_stream, left_keys, keys)
         .writeStream.format("parquet")
         .option("path", output)
         .option("checkpointLocation", checkpoint)
@@ -124,9 +146,9 @@ def start_near_matches(
     batch, written with overwrite so a replayed batch replaces its own
     output.  A left row is still unmatched when no right key seen so far
     (this batch included) equals its key.  :func:`read_near_matches` gives
-    the current result.  Like any stream-static join, each micro-batch reads
-    the left table again; persist ``left`` (or a narrowed copy) before starting
-    when batches are frequent.
+    the current result.  The distinct left rows are materialized once under
+    the checkpoint folder; each micro-batch reads that narrow copy and the
+    keys seen so far.
     """
     keys = list(keys)
     spark = left.sparkSession
@@ -135,6 +157,10 @@ def start_near_matches(
     if attrs is None:
         attrs = [date, *[c for c in left.columns if c not in set(group) and c != date]]
     attrs = list(attrs)
+    # The pairs are distinct, so the left side is needed only as distinct rows
+    # over the group and the pair attributes (the keys are among them).
+    needed = list(dict.fromkeys([*group, *attrs, *keys]))
+    left = materialize_once(left.select(*[to_col(c) for c in needed]).distinct(), os.path.join(checkpoint, "left_rows"))
 
     def step(batch: DataFrame, batch_id: int) -> None:
         batch.select(*[to_col(k) for k in keys]).dropna().distinct().write.mode("overwrite").parquet(
