@@ -158,3 +158,18 @@ def test_approx_difference_quantiles_rank_error(spark, data_root):
         for p, v in ((0.5, row.q50), (0.9, row.q90), (0.99, row.q99)):
             ranks = [i + 1 for i, x in enumerate(vals) if x == v]
             assert ranks and min(abs(r - p * len(vals)) for r in ranks) <= max(1.0, 0.01 * len(vals))
+
+
+@pytest.mark.parametrize("folder", ["sf0.001", "odd"])
+def test_lazy_summary_by_date_counts(spark, data_root, folder):
+    from twinrecon.plans.values import ValueSpec, reconcile_values
+    from twinrecon.sources.tables import read_table
+
+    from .helpers import duckdb_rows
+
+    data_dir = os.path.join(data_root, folder)
+    left, right = read_table(spark, data_dir, "engine_stats_left"), read_table(spark, data_dir, "engine_stats_right")
+    spec = ValueSpec(measures=("tk_egthdm_bfr", "tk_egthdm_aft"), diff_measures=("tk_egthdm_bfr", "tk_egthdm_aft"), align="date")
+    got = [(float(r.position), float(r["count"])) for r in reconcile_values(left, right, spec).summary.orderBy("position").collect()]
+    _, expected = duckdb_rows(stats.VALUE_SUMMARY_BY_DATE_SQL, data_dir)
+    assert got == expected

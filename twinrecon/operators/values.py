@@ -217,3 +217,70 @@ def mismatch_kind(left, right):
 
 
 MISMATCH_KINDS = ("both_null", "left_null", "right_null", "not_numeric", "same_number", "different_number")
+
+
+def verdict_counts_from_sides(
+    left: DataFrame,
+    right: DataFrame,
+    keys: Sequence[str],
+    measures: Sequence[str],
+    by: str | None = None,
+) -> DataFrame:
+    """Matched and Not Matched counts over key-aligned rows, computed without forming them.
+
+    Aligned rows pair every left row with every right row of equal key, so
+    per key they number ``nL * nR``, and the rows whose measure matches number
+    ``sum over values v of nL(v) * nR(v)``.  Both sides are counted per key
+    (and per value) before anything is joined, so a key repeated on many rows
+    costs one row per distinct value instead of its square.  Measures are
+    compared as text.  With ``by`` (a left-side column) the counts are split
+    by that column.  Returns ``[by,] measure, aligned_rows, not_matched, matched``.
+    """
+    keys = list(keys)
+    by_cols = [by] if by else []
+    extra = [c for c in by_cols if c not in keys]
+    present = F.lit(True)
+    for k in keys:
+        present = present & F.col(quote(k)).isNotNull()
+    lk = left.where(present).groupBy(*keys, *extra).agg(F.count(F.lit(1)).alias("__nl"))
+    rk = right.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__nr"))
+    aligned = lk.join(rk, keys, "inner").groupBy(*by_cols).agg(F.sum(F.col("__nl") * F.col("__nr")).alias("aligned_rows"))
+
+    def long(df: DataFrame, extra: list[str]) -> DataFrame:
+        entries = F.array(
+            *[F.struct(F.lit(m).alias("measure"), F.col(quote(m)).cast("string").alias("value")) for m in measures]
+        )
+        return (
+            df.where(present)
+            .select(*[to_col(k) for k in keys], *[to_col(c) for c in extra], F.inline(entries))
+            .where(F.col("value").isNotNull())
+        )
+
+    lv = long(left, extra).groupBy(*keys, *extra, "measure", "value").agg(F.count(F.lit(1)).alias("__nl"))
+    rv = long(right, []).groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("__nr"))
+    matched = (
+        lv.join(rv, [*keys, "measure", "value"], "inner")
+        .groupBy(*by_cols, "measure")
+        .agg(F.sum(F.col("__nl") * F.col("__nr")).alias("matched"))
+    )
+    per_measure = aligned.select(
+        *[to_col(c) for c in by_cols],
+        F.coalesce(F.col("aligned_rows"), F.lit(0)).alias("aligned_rows"),
+        F.explode(F.array(*[F.lit(m) for m in measures])).alias("measure"),
+    )
+    if by_cols:
+        # The split column may be NULL (one group of its own): join null-safely.
+        mm = matched.withColumnsRenamed({by: "__by", "measure": "__measure"})
+        joined = per_measure.join(
+            mm, per_measure[by].eqNullSafe(mm["__by"]) & (per_measure["measure"] == mm["__measure"]), "left"
+        ).drop("__by", "__measure")
+    else:
+        joined = per_measure.join(matched, "measure", "left")
+    m = F.coalesce(F.col("matched"), F.lit(0))
+    return joined.select(
+        *[to_col(c) for c in by_cols],
+        "measure",
+        F.col("aligned_rows").cast("bigint").alias("aligned_rows"),
+        (F.col("aligned_rows") - m).cast("bigint").alias("not_matched"),
+        m.cast("bigint").alias("matched"),
+    )

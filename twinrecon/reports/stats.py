@@ -31,7 +31,7 @@ from ..operators.values import (
     mismatch_kind,
     prepare_sides,
     shared_date_filter,
-    verdict_counts,
+    verdict_counts_from_sides,
 )
 from ..plans.values import ValueSpec, missing_date_gaps, reconcile_values, run_values
 from ..sources.csv import read_measure_reports, write_measure_reports
@@ -317,9 +317,9 @@ VERDICT_FILTER_SQL = f"""
 
 
 def verdict_counts_report(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched and Not Matched aligned rows per measure, all measures in one pass."""
-    aligned = _aligned(spark, data_dir, COMPARED_MEASURES)
-    return verdict_counts(aligned, COMPARED_MEASURES)
+    """Matched and Not Matched aligned rows per measure, counted from per-key counts of both sides."""
+    lp, rp = _prepared(spark, data_dir)
+    return verdict_counts_from_sides(lp, rp, KEYS, COMPARED_MEASURES).select("measure", "not_matched", "matched")
 
 
 VERDICT_COUNTS_SQL = f"{_JOINED}" + " UNION ALL ".join(
@@ -330,11 +330,11 @@ VERDICT_COUNTS_SQL = f"{_JOINED}" + " UNION ALL ".join(
 
 
 def column_mismatch_counts(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Matched and Not Matched aligned rows for every shared non-key column, in one pass."""
+    """Matched and Not Matched aligned rows for every shared non-key column, from per-key counts of both sides."""
     lp, rp = _prepared(spark, data_dir)
-    aligned = align(lp, rp, KEYS)
     cols = [c for c in lp.columns if c not in KEYS]
-    return verdict_counts(aligned, cols).withColumnRenamed("measure", "column_name")
+    counted = verdict_counts_from_sides(lp, rp, KEYS, cols)
+    return counted.select(F.col("measure").alias("column_name"), "not_matched", "matched")
 
 
 def _column_mismatch_sql() -> str:
@@ -448,23 +448,32 @@ SELECT measure, CAST(rank AS INTEGER) AS rank, esn, event_date, value_left, valu
 # ---------------------------------------------------------------- breakdowns
 
 def operator_value_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
-    """Per left operator code: rows, one-sided rows, aligned rows and margin mismatches."""
+    """Per left operator code: rows, one-sided rows, aligned rows and margin mismatches.
+
+    Aligned and mismatch counts come from per-key counts of both sides, so a
+    key repeated on many rows is never expanded into its pairs.
+    """
     lp, rp = _prepared(spark, data_dir)
     lflag = flag_one_sided(lp.select(*KEYS, "customer"), rp, KEYS)
     per_left = lflag.groupBy("customer").agg(
         F.count(F.lit(1)).cast("bigint").alias("left_rows"),
         F.count_if(F.col("one_sided")).cast("bigint").alias("left_only"),
     )
-    aligned = align(lp.select(*KEYS, "customer", BFR, AFT), rp.select(*KEYS, "customer", BFR, AFT), KEYS)
-    per_aligned = aligned.groupBy(F.col("customer_left").alias("customer")).agg(
-        F.count(F.lit(1)).cast("bigint").alias("aligned_rows"),
-        F.count_if(~F.coalesce(F.col(f"{BFR}_left") == F.col(f"{BFR}_right"), F.lit(False))).cast("bigint").alias("bfr_not_matched"),
-        F.count_if(~F.coalesce(F.col(f"{AFT}_left") == F.col(f"{AFT}_right"), F.lit(False))).cast("bigint").alias("aft_not_matched"),
+    counted = verdict_counts_from_sides(lp, rp, KEYS, [BFR, AFT], by="customer")
+    per_aligned = counted.groupBy(F.col("customer").alias("__customer")).agg(
+        F.max("aligned_rows").alias("aligned_rows"),
+        F.sum(F.when(F.col("measure") == BFR, F.col("not_matched"))).alias("bfr_not_matched"),
+        F.sum(F.when(F.col("measure") == AFT, F.col("not_matched"))).alias("aft_not_matched"),
+    )
+    joined = per_left.join(per_aligned, per_left["customer"].eqNullSafe(per_aligned["__customer"]), "left").select(
+        "customer", "left_rows", "left_only", "aligned_rows", "bfr_not_matched", "aft_not_matched"
     )
-    joined = per_left.join(per_aligned, per_left["customer"].eqNullSafe(per_aligned["customer"]), "left").select(
-        per_left["customer"], "left_rows", "left_only", "aligned_rows", "bfr_not_matched", "aft_not_matched"
+    return joined.fillna(0, ["aligned_rows", "bfr_not_matched", "aft_not_matched"]).select(
+        "customer",
+        "left_rows",
+        "left_only",
+        *[F.col(c).cast("bigint").alias(c) for c in ("aligned_rows", "bfr_not_matched", "aft_not_matched")],
     )
-    return joined.fillna(0, ["aligned_rows", "bfr_not_matched", "aft_not_matched"])
 
 
 def engine_value_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
@@ -478,11 +487,8 @@ def engine_value_breakdown(spark: SparkSession, data_dir: str) -> DataFrame:
         F.count_if((F.col("__side") == 0) & F.col("one_sided")).cast("bigint").alias("left_only"),
         F.count_if((F.col("__side") == 1) & F.col("one_sided")).cast("bigint").alias("right_only"),
     )
-    aligned = align(lp.select(*KEYS, BFR), rp.select(*KEYS, BFR), KEYS)
-    per_aligned = aligned.groupBy("esn").agg(
-        F.count(F.lit(1)).cast("bigint").alias("aligned_rows"),
-        F.count_if(~F.coalesce(F.col(f"{BFR}_left") == F.col(f"{BFR}_right"), F.lit(False))).cast("bigint").alias("bfr_not_matched"),
-    )
+    counted = verdict_counts_from_sides(lp, rp, KEYS, [BFR], by="esn")
+    per_aligned = counted.select("esn", "aligned_rows", F.col("not_matched").alias("bfr_not_matched"))
     return per_rows.join(per_aligned, "esn", "left").fillna(0, ["aligned_rows", "bfr_not_matched"])
 
 
