@@ -246,9 +246,12 @@ def verdict_counts_from_sides(
     rk = right.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__nr"))
     aligned = lk.join(rk, keys, "inner").groupBy(*by_cols).agg(F.sum(F.col("__nl") * F.col("__nr")).alias("aligned_rows"))
 
+    # Measures travel as small integer ids through the shuffles and get their names back at the end.
+    names = F.create_map(*[x for i, m in enumerate(measures) for x in (F.lit(i), F.lit(m))])
+
     def long(df: DataFrame, extra: list[str]) -> DataFrame:
         entries = F.array(
-            *[F.struct(F.lit(m).alias("measure"), F.col(quote(m)).cast("string").alias("value")) for m in measures]
+            *[F.struct(F.lit(i).alias("measure"), F.col(quote(m)).cast("string").alias("value")) for i, m in enumerate(measures)]
         )
         return (
             df.where(present)
@@ -266,7 +269,7 @@ def verdict_counts_from_sides(
     per_measure = aligned.select(
         *[to_col(c) for c in by_cols],
         F.coalesce(F.col("aligned_rows"), F.lit(0)).alias("aligned_rows"),
-        F.explode(F.array(*[F.lit(m) for m in measures])).alias("measure"),
+        F.explode(F.array(*[F.lit(i) for i in range(len(measures))])).alias("measure"),
     )
     if by_cols:
         # The split column may be NULL (one group of its own): join null-safely.
@@ -279,7 +282,7 @@ def verdict_counts_from_sides(
     m = F.coalesce(F.col("matched"), F.lit(0))
     return joined.select(
         *[to_col(c) for c in by_cols],
-        "measure",
+        names[F.col("measure")].alias("measure"),
         F.col("aligned_rows").cast("bigint").alias("aligned_rows"),
         (F.col("aligned_rows") - m).cast("bigint").alias("not_matched"),
         m.cast("bigint").alias("matched"),
