@@ -130,7 +130,8 @@ def _host_priors(evidence: DataFrame, size: int) -> DataFrame:
     suffixes = suffixes.select("_suffix", F.array(*smoothed([F.col(f"n{i}") for i in range(size)], whole)).alias("wider"))
     joined = hosts.join(suffixes, F.col("suffix").eqNullSafe(F.col("_suffix")))
     prior = smoothed([F.col(f"n{i}") for i in range(size)], [F.col("wider")[i] for i in range(size)])
-    return joined.select(F.col("host").alias("_host"), F.col("suffix").alias("_suffix"), F.array(*prior).alias("prior"))
+    # Once stored, its size is known, and documents meet it where they are if it is small.
+    return stored(joined.select(F.col("host").alias("_host"), F.col("_suffix"), F.array(*prior).alias("prior")), "host-priors")
 
 
 def _scored(

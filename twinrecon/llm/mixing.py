@@ -75,10 +75,9 @@ def plan_mix(queue: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats:
     """
     targets = stored(source_targets(queue, weights, max_repeats), "mix-targets")
     sliced = queue.withColumn("slice", slice_of(F.col("place")))
-    served = running_total(sliced, "size", ["source"], "slice", ["place"], "upto", peers=True)
-    goals = targets.select(F.col("source").alias("_source"), "source_size", "target").where("target > 0")
+    served = running_total(sliced, "size", ["source"], "slice", ["place"], "upto", peers=True, facts=targets)
     times = stored(
-        served.join(goals, F.col("source").eqNullSafe(F.col("_source")))
+        served.where("target > 0")
         .select("source", "size", "place", "upto", "source_size", "target", F.explode(F.sequence(F.lit(0), F.lit(max_repeats - 1))).alias("round"))
         .withColumn("finish", (F.col("round") * F.col("source_size") + F.col("upto")) / F.col("target"))
         .select("source", "size", "place", "round", "finish", F.floor(F.col("finish") * TIME_SLICES).alias("slice")),
@@ -96,9 +95,11 @@ def plan_mix(queue: DataFrame, weights: Sequence[float] = WEIGHTS, max_repeats:
         within = times.where(F.col("slice") == last).withColumn("spent", F.sum("size").over(queueing) + (before or 0))
         taken = taken.unionByName(within.where(F.col("spent") <= budget).drop("spent"))
     ends = taken.groupBy(F.col("source").alias("_source")).agg(F.max(F.struct("round", "place")).alias("end"))
-    return targets.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").select(
+    plan = targets.join(ends, F.col("source").eqNullSafe(F.col("_source")), "left").select(
         "source", "source_size", "target", F.coalesce("end.round", F.lit(0)).alias("rounds"), F.col("end.place").alias("last_place")
     )
+    # Once stored, its size is known, and documents meet it where they are.
+    return stored(plan, "mix-plan")
 
 
 def _repeats(place: str, plan: str = "") -> Column:

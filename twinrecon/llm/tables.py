@@ -30,13 +30,16 @@ def slice_of(key: Column, slices: int = SLICES) -> Column:
 
 
 def running_total(
-    df: DataFrame, value: str, group: list[str], within: str, order: list[str], out: str, peers: bool = False
+    df: DataFrame, value: str, group: list[str], within: str, order: list[str], out: str, peers: bool = False,
+    facts: DataFrame | None = None,
 ) -> DataFrame:
     """Add ``out``: the sum of ``value`` up to and with each row, in order of ``within``, then ``order``.
 
     ``within`` numbers slices of a group.  Slices are summed first, so a task
     orders the rows of one slice only, even where one group holds most rows.
     With ``peers``, rows equal in ``order`` share the total that includes them all.
+    ``facts`` holds one row per group, named like ``group``; its other columns are
+    added by way of the slices, which are even where groups are not.
     ``df`` is read twice: pass a stored table.
     """
     keys = [*group, within]
@@ -46,6 +49,9 @@ def running_total(
         .agg(F.sum(value).alias("_sum"))
         .select(*[F.col(k).alias(f"_{k}") for k in keys], F.coalesce(F.sum("_sum").over(before), F.lit(0)).alias("_before"))
     )
+    if facts is not None:
+        match = reduce(lambda a, b: a & b, [F.col(f"_{k}").eqNullSafe(F.col(k)) for k in group])
+        totals = totals.join(facts, match, "left").drop(*group)
     same = reduce(lambda a, b: a & b, [F.col(k).eqNullSafe(F.col(f"_{k}")) for k in keys])
     inside = Window.partitionBy(*keys).orderBy(*order)
     if not peers:
