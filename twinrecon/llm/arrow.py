@@ -17,7 +17,7 @@ from pyspark.sql.types import StructType, _parse_datatype_string
 from .._compat import quote
 
 # Characters of text handled, and returned, at a time by one Python worker.
-CHUNK_CHARS = 4_000_000
+CHUNK_CHARS = 2_000_000
 
 
 _shipped: set[str] = set()
@@ -54,12 +54,14 @@ def map_texts(
     id_col: str,
     text_col: str,
     schema: str,
-    rows_of: Callable[[list[str]], Iterable[tuple]],
+    prepare: Callable[[], Callable[[list[str]], Iterable[tuple]]],
 ) -> DataFrame:
-    """One row per document: its id and what ``rows_of`` returns for its text.
+    """One row per document: its id and what a function of its text returns.
 
-    ``rows_of`` takes a list of texts (NULL as empty) and returns one tuple per text,
-    in order, with the columns that ``schema`` names.  No shuffle takes place.
+    ``prepare`` is called once in each task.  The function it returns takes a list of
+    texts (NULL as empty) and gives one tuple per text, in order, with the columns
+    that ``schema`` names.  What it keeps between lists ends with the task.  No
+    shuffle takes place.
     """
     ship_code(docs.sparkSession)
     source = docs.select(F.col(quote(id_col)).alias("key"), F.coalesce(F.col(quote(text_col)), F.lit("")).alias("text"))
@@ -67,7 +69,7 @@ def map_texts(
     out = StructType([docs.select(F.col(quote(id_col))).schema[0], *results.fields])
 
     def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target = to_arrow_schema(out)
+        target, rows_of = to_arrow_schema(out), prepare()
         for batch in batches:
             for keys, texts in chunks(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
                 columns = [keys, *map(list, zip(*rows_of(texts)))]

@@ -21,7 +21,7 @@ from pyspark.sql import DataFrame, SparkSession
 from .arrow import map_texts
 
 END = "</w>"
-# Entries kept per Python worker before a cache starts afresh.
+# Entries kept in a task before a cache starts afresh.
 MAX_WORDS = 400_000
 MAX_PAIRS = 1_000_000
 # Longest word, in symbols, whose merges are searched in a plain list.
@@ -191,9 +191,6 @@ class WordEncoder:
         return [t for t in ids if t >= 0]
 
 
-_encoders: dict[str, WordEncoder] = {}
-
-
 def encode_texts(
     docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -207,16 +204,12 @@ def encode_texts(
     """
     definition = _read_text(docs.sparkSession, tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
-    name = f"{tokenizer_file}#{hash(definition)}"
 
-    def rows_of(texts: list[str]):
-        if name not in _encoders:
-            _encoders[name] = WordEncoder(shared.value)
-        encoder = _encoders[name]
-        for ids in encoder.encode_batch(texts):
-            yield len(ids) // 4, ids, encoder.decode(ids)
+    def prepare():
+        encoder = WordEncoder(shared.value)
+        return lambda texts: ((len(ids) // 4, ids, encoder.decode(ids)) for ids in encoder.encode_batch(texts))
 
-    return map_texts(docs, id_col, text_col, "n_tokens long, ids binary, decoded string", rows_of)
+    return map_texts(docs, id_col, text_col, "n_tokens long, ids binary, decoded string", prepare)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:

@@ -112,7 +112,7 @@ def _sketches(docs: DataFrame, shingler: Shingler, id_col: str, text_col: str) -
             shingles = shingler.shingles(text)
             yield set_key(shingles), shingler.labels(shingles)
 
-    return map_texts(docs, id_col, text_col, "key binary, labels array<long>", rows_of).withColumnRenamed(id_col, "id")
+    return map_texts(docs, id_col, text_col, "key binary, labels array<long>", lambda: rows_of).withColumnRenamed(id_col, "id")
 
 
 def compare_sets(sets: list[np.ndarray], split: int | None, similarity: float) -> Iterator[tuple[int, np.ndarray]]:

@@ -133,7 +133,7 @@ def find_personal_data(docs: DataFrame, id_col: str = "doc_id", text_col: str =
         id_col,
         text_col,
         "found array<struct<start: int, end: int, kind: string>>",
-        lambda texts: (([{"start": s, "end": e, "kind": k} for s, e, k in find_spans(t)],) for t in texts),
+        lambda: lambda texts: (([{"start": s, "end": e, "kind": k} for s, e, k in find_spans(t)],) for t in texts),
     )
 
 

@@ -178,12 +178,9 @@ def find_secrets(
     overlap.  Texts are read whole, however long; a NULL or empty text has an empty
     array, and repeated rows are answered each.
     """
-    finders: list[SecretFinder] = []
 
-    def rows_of(texts: list[str]):
-        if not finders:
-            finders.append(SecretFinder(rules))
-        for spans in finders[0].find(texts):
-            yield ([{"start": s, "end": e, "kind": k} for s, e, k in spans],)
+    def prepare():
+        finder = SecretFinder(rules)
+        return lambda texts: (([{"start": s, "end": e, "kind": k} for s, e, k in spans],) for spans in finder.find(texts))
 
-    return map_texts(docs, id_col, text_col, "found array<struct<start: int, end: int, kind: string>>", rows_of)
+    return map_texts(docs, id_col, text_col, "found array<struct<start: int, end: int, kind: string>>", prepare)

@@ -19,6 +19,8 @@ from .tables import running_total, slice_of, stored
 
 # Places a group's members start from; a unit of a group holding all rows is still small next to a quota.
 HOMES_PER_SHARD = 32
+# A shard with less than this share of its quota free counts as full, so that groups turn to the next one.
+LEAST_ROOM = 1 / 32
 
 
 def _by_shard(values: list[int], shard: str) -> Column:
@@ -35,13 +37,14 @@ def _propagate(units: DataFrame, quotas: list[int]) -> tuple[DataFrame, int]:
     room = [q - loads.get(s, 0) for s, q in enumerate(quotas)]
     votes = units.groupBy("group", "shard").agg(F.sum("rows").alias("votes"))
     best = (
-        votes.where(_by_shard(room, "shard") > 0).groupBy("group")
+        votes.where(_by_shard(room, "shard") > LEAST_ROOM * max(quotas)).groupBy("group")
         .agg(F.max(F.struct("votes", (-F.col("shard")).alias("order"))).alias("best"))
         .select("group", F.col("best.votes").alias("best_votes"), (-F.col("best.order")).alias("to"))
     )
     gains = (F.col("best_votes") > F.col("votes")) | ((F.col("best_votes") == F.col("votes")) & (F.col("to") < F.col("shard")))
-    # Larger groups go first; units of equal standing are split by the place they started from.
-    turn = (64 - F.floor(F.log2("best_votes"))) * 64 + F.pmod("home", F.lit(64))
+    # Smaller groups go first, as quotas split a very large one in any case; units of
+    # equal standing take turns by the place they started from.
+    turn = F.floor(F.log2("best_votes")) * len(quotas) * HOMES_PER_SHARD + F.col("home")
     wishes = units.join(votes, ["group", "shard"]).join(best, "group", "left").withColumn(
         "turn", F.when(gains, turn)
     )
