@@ -18,13 +18,23 @@ from .._compat import quote
 
 # Characters of text handled, and returned, at a time by one Python worker.
 CHUNK_CHARS = 2_000_000
+# Rows that Spark passes to a Python worker at a time.
+BATCH_ROWS = 500
+BATCH_SETTING = "spark.sql.execution.arrow.maxRecordsPerBatch"
 
 
 _shipped: set[str] = set()
 
 
-def ship_code(spark: SparkSession) -> None:
-    """Let executors import this package even where it is not installed; once per application."""
+def prepare_workers(spark: SparkSession) -> None:
+    """Ready the session for Python functions over texts.
+
+    Batches are counted in rows, and texts can be long, so larger batches than
+    ``BATCH_ROWS`` are set down to it for the session.  Once per application, this package is sent
+    to the executors, which need not have it installed.
+    """
+    if not 0 < int(spark.conf.get(BATCH_SETTING)) <= BATCH_ROWS:
+        spark.conf.set(BATCH_SETTING, BATCH_ROWS)
     context = spark.sparkContext
     if context.applicationId in _shipped:
         return
@@ -63,7 +73,7 @@ def map_texts(
     that ``schema`` names.  What it keeps between lists ends with the task.  No
     shuffle takes place.
     """
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     source = docs.select(F.col(quote(id_col)).alias("key"), F.coalesce(F.col(quote(text_col)), F.lit("")).alias("text"))
     results = _parse_datatype_string(schema)
     out = StructType([docs.select(F.col(quote(id_col))).schema[0], *results.fields])

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .._compat import quote
-from .arrow import ship_code
+from .arrow import prepare_workers
 
 BUCKETS = 256
 # Mean difference of two independent quartiles (0 to 3), the score of unrelated digests per bucket.
@@ -81,7 +81,7 @@ def compare_with_next(
     Texts are shuffled once, to ranges of ids; the first document of each range also
     goes to the range before it, so no range needs to see another.
     """
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     ids, text = F.col(quote(id_col)), F.coalesce(F.col(quote(text_col)), F.lit(""))
     partitions = int(docs.sparkSession.conf.get("spark.sql.shuffle.partitions"))
     n_ranges = partitions * ranges_per_partition

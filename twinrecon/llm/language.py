@@ -20,7 +20,7 @@ from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .._compat import quote
-from .arrow import ship_code
+from .arrow import prepare_workers
 from .tables import stored
 
 UNKNOWN = "und"
@@ -65,7 +65,7 @@ def fit_languages(
     Of larger tables about ``max_documents`` documents are used, chosen by hash.  Rows
     without text or label teach nothing; with none left, every text is unknown.
     """
-    ship_code(labelled.sparkSession)
+    prepare_workers(labelled.sparkSession)
     rows = labelled.select(F.col(quote(language_col)).alias("lang"), F.col(quote(text_col)).alias("text"))
     share = max_documents / max(1, labelled.count())
     limit = int(min(1.0, share) * (1 << 30))
@@ -138,7 +138,7 @@ def _scored(
     docs: DataFrame, model: LanguageModel, row: Column, text_col: str, host_col: str | None, url_col: str | None
 ) -> DataFrame:
     """``(row, host, suffix, evidence)`` for every document; ``row`` is what the caller needs back."""
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
     shared = docs.sparkSession.sparkContext.broadcast(model)
 
     @F.pandas_udf("array<double>")

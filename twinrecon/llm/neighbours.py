@@ -17,7 +17,7 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .._compat import quote
-from .arrow import ship_code
+from .arrow import prepare_workers
 
 PROJECTIONS = 64
 # Share of windows that a vector must fall into to be compared.
@@ -90,7 +90,7 @@ def nearest_neighbours(
     without id or of another length than most.  Rows of equal id count as one vector.
     A query with fewer candidates gets them all.
     """
-    ship_code(vectors.sparkSession)
+    prepare_workers(vectors.sparkSession)
     column = F.col(quote(vector_col))
     usable = vectors.where(_is_usable(column) & F.col(quote(id_col)).isNotNull())
     rows = usable.select(F.col(quote(id_col)).alias("id"), column.alias("vector"), F.coalesce(is_query, F.lit(False)).alias("asks"))

@@ -18,7 +18,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from .._compat import quote
-from .arrow import map_texts, ship_code
+from .arrow import map_texts, prepare_workers
 
 # In the order in which kinds are listed where spans start together.
 KINDS = ("email", "ip", "card", "phone", "iban", "login")
@@ -143,7 +143,7 @@ def mask_personal_data(docs: DataFrame, text_col: str = "text") -> DataFrame:
     A NULL text stays NULL and a text without findings stays as it is.
     """
 
-    ship_code(docs.sparkSession)
+    prepare_workers(docs.sparkSession)
 
     @F.pandas_udf("string")
     def masked(texts: pd.Series) -> pd.Series:
