@@ -81,6 +81,12 @@ def test_personal_data_beyond_patterns():
     assert personal_data.mask_spans(text, spans) == "IBAN: [iban], see [login]/x"
 
 
+def test_very_long_numbers():
+    zeros = "0" * 100_000
+    assert personal_data.find_spans(f"1.2.3.{zeros}7") == [(0, 100_007, "ip")]
+    assert personal_data.find_spans(f"1.2.3.7{zeros}") == []
+
+
 def test_mask_keeps_rows_and_columns(odd_docs, no_docs):
     masked = personal_data.mask_personal_data(odd_docs)
     assert masked.columns == odd_docs.columns

@@ -67,7 +67,8 @@ def iban_checks(text: str) -> bool:
 
 def _numbers(text: str, start: int, end: int) -> Iterator[Span]:
     for m in IP.finditer(text, start, end):
-        if all(len(part.lstrip("0")) <= 3 and int(part) <= 255 for part in m.group().split(".")):
+        parts = [part.lstrip("0") for part in m.group().split(".")]
+        if all(len(part) <= 3 and int(part or 0) <= 255 for part in parts):
             yield m.start(), m.end(), "ip"
     for m in CARD.finditer(text, start, end):
         digits = m.group().replace(" ", "").replace("-", "")
