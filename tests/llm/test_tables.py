@@ -11,6 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from twinrecon.llm import fingerprints, language, mixing, near_duplicates, neighbours, sharding
+from twinrecon.llm.tables import probably_wanted
 
 
 def varied_copies(seed=5):
@@ -64,6 +65,13 @@ def test_near_duplicates_of_odd_documents(odd_docs, no_docs):
     assert near_duplicates.keep_one_of_each(no_docs).count() == 0
 
 
+def test_filter_keeps_all_wanted_rows_and_few_others(spark):
+    rows, wanted = spark.range(20_000).withColumn("text", F.lit("x")), spark.range(0, 20_000, 7)
+    kept = [r.id for r in probably_wanted(rows, wanted, "id").collect()]
+    assert set(range(0, 20_000, 7)) <= set(kept) and len(kept) < 3_000
+    assert probably_wanted(rows, wanted.limit(0), "id").count() == 0
+
+
 def test_prefixes_shorten_with_similarity():
     lengths = [near_duplicates.prefix_length(s, 0.999) for s in (0.6, 0.8, 0.95)]
     assert lengths == sorted(lengths) and lengths[0] < lengths[2]

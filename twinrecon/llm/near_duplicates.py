@@ -23,7 +23,7 @@ from pyspark.sql import functions as F
 
 from .._compat import quote
 from .arrow import map_texts
-from .tables import stored
+from .tables import probably_wanted, stored
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -242,6 +242,8 @@ def _links(docs: DataFrame, sets: DataFrame, shingler: Shingler, similarity: flo
         joined.join(sizes, "hub").groupBy("key").agg(F.collect_list(F.struct("hub", "blocks")).alias("groups"))
         .join(sets.select("key", "id", "copies"), "key")
     )
+    groups = stored(groups, "grouped-sets")
+    # Most texts share no prefix with another and need not move.
     texts = docs.select(F.col(quote(id_col)).alias("id"), F.col(quote(text_col)).alias("text"))
 
     def with_shingles(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
@@ -257,7 +259,7 @@ def _links(docs: DataFrame, sets: DataFrame, shingler: Shingler, similarity: flo
                 yield pa.RecordBatch.from_pylist(rows, schema)
 
     groups_type = pa.list_(pa.struct([("hub", pa.binary()), ("blocks", pa.int32())]))
-    members = texts.join(groups, "id").select("key", "copies", "groups", "text").mapInArrow(
+    members = probably_wanted(texts, groups, "id").join(groups, "id").select("key", "copies", "groups", "text").mapInArrow(
         with_shingles, "key binary, copies long, groups array<struct<hub: binary, blocks: int>>, shingles binary"
     )
     # In a group of several blocks, a set goes to every pair of blocks that its own belongs to.

@@ -11,6 +11,8 @@ from ..sources.storage import fresh_dir
 
 # Slices that a group's rows are spread over for running totals.
 SLICES = 4096
+# Bits that mark which keys are wanted: 8 MB for every task, however many keys there are.
+FILTER_BITS = 1 << 26
 
 
 def stored(df: DataFrame, name: str) -> DataFrame:
@@ -24,6 +26,19 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def probably_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` occurs in ``wanted``, and few others: put before a join, it keeps wide rows out of the shuffle.
+
+    Keys are marked in a bitmap of fixed size, sent to every task.  Others are let
+    through where they hash to a marked bit, so with far more keys than bits nearly all rows pass.
+    """
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marked = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return rows.join(F.broadcast(marked), bucket == F.col("_bucket")).where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+
+
 def slice_of(key: Column, slices: int = SLICES) -> Column:
     """The slice of a 64-bit hash: its leading bits, so slices follow the order of hashes."""
     return F.shiftright(key, 64 - (slices.bit_length() - 1)).cast("int")
