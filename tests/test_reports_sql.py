@@ -71,6 +71,10 @@ CASES = {
     "measure_report_sink": (stats.measure_report_sink, stats.MEASURE_REPORT_SINK_SQL),
     "streaming_right_only": (streams.streaming_right_only, washes.STREAMING_RIGHT_ONLY_SQL),
     "streaming_daily_counts": (streams.streaming_daily_counts, washes.STREAMING_DAILY_COUNTS_SQL),
+    "lost_events": (stats.lost_events_report, stats.LOST_EVENTS_SQL),
+    "phantom_events": (stats.phantom_events, stats.PHANTOM_EVENTS_SQL),
+    "adjudicate_disputes": (stats.adjudicate_disputes, stats.ADJUDICATE_DISPUTES_SQL),
+    "streaming_presence_counts": (streams.streaming_presence_counts, washes.STREAMING_PRESENCE_COUNTS_SQL),
     "streaming_near_matches": (streams.streaming_near_matches, washes.NEAR_MATCHES_SQL),
 }
 

@@ -11,8 +11,10 @@ from .helpers import spark_rows
 from twinrecon.streaming import (
     read_landing,
     read_near_matches,
+    read_presence_counts,
     start_daily_counts,
     start_near_matches,
+    start_presence_counts,
     start_right_only,
 )
 
@@ -94,3 +96,21 @@ def test_streamed_near_matches_equal_batch(spark, scratch):
     got = read_near_matches(spark, out)
     assert spark_rows(got) == spark_rows(expected)
     assert got.count() > 0
+
+
+def test_presence_counts_follow_arrivals_and_restart(spark, scratch):
+    landing, out, cp = (os.path.join(scratch, n) for n in ("landing", "out", "cp"))
+    left = spark.createDataFrame(LEFT + LEFT[:1], LEFT_SCHEMA)
+    schema = spark.createDataFrame([], SCHEMA).schema
+
+    def counts():
+        start_presence_counts(read_landing(spark, landing + "/*", schema), left, out, cp).awaitTermination()
+        return {r.wash_day and r.wash_day.day: (r.left_only, r.right_only) for r in read_presence_counts(spark, out).collect()}
+
+    land(spark, landing, FIRST, "part1")
+    first = {1: (0, 0), 3: (0, 2), 5: (1, 0), 6: (1, 0), 9: (0, 1), 18: (1, 0), 20: (1, 0)}
+    assert counts() == first
+    assert counts() == first
+    # A key that arrives again must not be taken off a second time.
+    land(spark, landing, SECOND + FIRST[:1], "part2")
+    assert counts() == first | {4: (0, 1), 5: (1, 1), 20: (0, 0), None: (0, 1)}

@@ -16,12 +16,14 @@ from pyspark.sql import functions as F
 from ..functions import match_verdict, matched_label_col, mismatched_label_col, parse_day, percent_difference, truncate_to_day
 from ..operators.columns import (
     common_columns,
+    cut_to_day,
     drop_index_column,
     select_columns,
     shared_column_names,
     suffix_columns,
 )
 from ..operators.drift import nearest_missing_gap
+from ..operators.neighbours import adjudicate, lost_events, repeated_events
 from ..operators.presence import flag_one_sided, one_sided
 from ..operators.values import (
     MISMATCH_KINDS,
@@ -693,3 +695,100 @@ _RIGHT_OTHER_COLUMNS = [
 SUFFIX_COLUMNS_SQL = (
     "SELECT esn, event_date, " + ", ".join(f"{c} AS {c}_right" for c in _RIGHT_OTHER_COLUMNS) + " FROM engine_stats_right"
 )
+
+
+# ---------------------------------------------------------------- neighbouring events
+
+NEIGHBOUR_DAYS = ["event_date_prev", "event_date_next"]
+# Per measure, where the events next to it repeat its value, and the day they say it is from.
+WITNESSES = {AFT: ("tk_egthdm_prev", "event_date_prev"), BFR: ("tk_egthdm_next", "event_date_next")}
+
+
+def _by_day(spark: SparkSession, data_dir: str, columns: list[str]) -> tuple[DataFrame, DataFrame]:
+    """The chosen columns of both extracts, with event days cut from their texts."""
+    left, right = (df.select(*columns) for df in _raw(spark, data_dir))
+    return cut_to_day(left, ["event_date", *NEIGHBOUR_DAYS]), cut_to_day(right, ["event_date", *NEIGHBOUR_DAYS])
+
+
+def lost_events_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Days that an engine's events name as their neighbour, though neither extract holds that event."""
+    left, right = _by_day(spark, data_dir, [*KEYS, *NEIGHBOUR_DAYS])
+    return lost_events(left, right, "esn", "event_date", NEIGHBOUR_DAYS)
+
+
+_ALL_EVENTS = "events AS (" + " UNION ALL ".join(
+    f"SELECT '{side}' AS side, esn, substr(event_date, 1, 10) AS day, substr(event_date_prev, 1, 10) AS prev_day, "
+    f"substr(event_date_next, 1, 10) AS next_day, tk_egthdm_prev, tk_egthdm_next FROM engine_stats_{side}"
+    for side in ("left", "right")
+) + ")"
+
+LOST_EVENTS_SQL = f"""
+WITH {_ALL_EVENTS},
+named AS (SELECT side, esn, prev_day AS day FROM events
+          UNION ALL SELECT side, esn, next_day FROM events WHERE next_day IS DISTINCT FROM prev_day)
+SELECT esn, day AS event_date, count(*) FILTER (WHERE side = 'left') AS left_mentions, count(*) FILTER (WHERE side = 'right') AS right_mentions
+FROM named n
+WHERE esn IS NOT NULL AND day IS NOT NULL AND NOT EXISTS (SELECT 1 FROM events e WHERE e.esn = n.esn AND e.day = n.day)
+GROUP BY 1, 2
+"""
+
+
+def phantom_events(spark: SparkSession, data_dir: str) -> DataFrame:
+    """One-sided events that only repeat a confirmed event's values under another engine or date, per side."""
+    left, right = (cut_to_day(df, ["event_date"]) for df in _raw(spark, data_dir))
+    found = [
+        repeated_events(own, other, KEYS, ["_c0"]).select(F.lit(side).alias("side"), "*")
+        for side, own, other in (("left", left, right), ("right", right, left))
+    ]
+    return found[0].unionByName(found[1])
+
+
+def _phantoms_sql(side: str, other: str) -> str:
+    return f"""
+SELECT DISTINCT '{side}' AS side, p.esn, p.day AS event_date, o.esn AS original_esn, o.day AS original_event_date
+FROM {side}_rows p JOIN {side}_rows o ON p.v = o.v
+WHERE NOT EXISTS (SELECT 1 FROM {other}_rows x WHERE x.esn = p.esn AND x.day = p.day)
+  AND EXISTS (SELECT 1 FROM {other}_rows x WHERE x.esn = o.esn AND x.day = o.day)"""
+
+
+def _rows_sql(side: str, columns: list[str]) -> str:
+    """An extract's rows with all values that are not part of the key as one list."""
+    return f"{side}_rows AS (SELECT esn, substr(event_date, 1, 10) AS day, [{', '.join(columns)}] AS v FROM engine_stats_{side})"
+
+
+_LEFT_OTHER_COLUMNS = [c for c in _RIGHT_OTHER_COLUMNS if c != "ecne"] + ["quality_check_all"]
+
+PHANTOM_EVENTS_SQL = f"""
+WITH {_rows_sql("left", _LEFT_OTHER_COLUMNS)}, {_rows_sql("right", _RIGHT_OTHER_COLUMNS)}
+{_phantoms_sql("left", "right")} UNION ALL {_phantoms_sql("right", "left")}
+"""
+
+
+def adjudicate_disputes(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For every margin value the two systems disagree on, the side that the engine's neighbouring events back."""
+    left, right = _by_day(spark, data_dir, [*KEYS, *NEIGHBOUR_DAYS, *WITNESSES, *[value for value, _ in WITNESSES.values()]])
+    return adjudicate(left, right, KEYS, WITNESSES)
+
+
+def _disputes_sql(measure: str) -> str:
+    value, day = WITNESSES[measure][0], WITNESSES[measure][1].replace("event_date_", "") + "_day"
+
+    def backed(x: str) -> str:
+        return (
+            f"EXISTS (SELECT 1 FROM events e WHERE e.esn = l.esn AND e.{day} = l.day "
+            f"AND abs({sql_number('e.' + value)} - {sql_number(x)}) < 0.0001)"
+        )
+
+    return f"""
+SELECT '{measure}' AS measure, l.esn, l.day AS event_date, l.v AS value_left, r.v AS value_right, {backed('l.v')} AS a, {backed('r.v')} AS b
+FROM (SELECT esn, substr(event_date, 1, 10) AS day, {measure} AS v FROM engine_stats_left) l
+JOIN (SELECT esn, substr(event_date, 1, 10) AS day, {measure} AS v FROM engine_stats_right) r ON l.esn = r.esn AND l.day = r.day
+WHERE l.v = r.v IS NOT TRUE"""
+
+
+ADJUDICATE_DISPUTES_SQL = f"""
+WITH {_ALL_EVENTS}
+SELECT measure, esn, event_date, value_left, value_right,
+       CASE WHEN a AND b THEN 'both' WHEN a THEN 'left' WHEN b THEN 'right' ELSE 'neither' END AS backed
+FROM ({_disputes_sql(AFT)} UNION ALL {_disputes_sql(BFR)})
+"""

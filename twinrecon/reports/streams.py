@@ -17,8 +17,10 @@ from ..sources.tables import WASHES_LEFT, WASHES_RIGHT, read_table, table_path
 from ..streaming.washes import (
     read_landing,
     read_near_matches,
+    read_presence_counts,
     start_daily_counts,
     start_near_matches,
+    start_presence_counts,
     start_right_only,
 )
 
@@ -55,3 +57,12 @@ def streaming_near_matches(spark: SparkSession, data_dir: str) -> DataFrame:
     out = os.path.join(work, "out")
     start_near_matches(_right_stream(spark, data_dir), left, out, os.path.join(work, "checkpoint")).awaitTermination()
     return read_near_matches(spark, out)
+
+
+def streaming_presence_counts(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Running one-sided rows per wash day; a left row leaves its count once a partner arrives."""
+    work = fresh_dir(spark, "stream_presence_counts")
+    left = read_table(spark, data_dir, WASHES_LEFT)
+    out = os.path.join(work, "out")
+    start_presence_counts(_right_stream(spark, data_dir), left, out, os.path.join(work, "checkpoint")).awaitTermination()
+    return read_presence_counts(spark, out)

@@ -16,6 +16,7 @@ from ..functions import normalize_prefix, parse_day
 from ..operators.attribution import attribution_by_first_column, column_attribution, mismatch_count
 from ..operators.columns import derive_columns, sort_by_key
 from ..operators.drift import drift_clusters, transitive_right_residual
+from ..operators.history import merge_histories
 from ..operators.pairing import repeat_by
 from ..operators.presence import (
     DAY,
@@ -789,3 +790,12 @@ SELECT strftime(loaded_at, '%Y-%m') AS load_month, count(*) AS late_rows,
        count(*) FILTER (WHERE NOT one_sided) AS matched, count(*) FILTER (WHERE one_sided) AS one_sided
 FROM f GROUP BY 1
 """
+
+
+def merged_wash_history(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both wash extracts as one history, each wash once: exact, linked across a date drift, or known to one side."""
+    left, right = _sides(spark, data_dir)
+    return merge_histories(left, right, KEYS, GROUP, DATE)
+
+
+STREAMING_PRESENCE_COUNTS_SQL = f"SELECT wash_day, left_only, right_only FROM ({DAILY_PRESENCE_COUNTS_SQL})"

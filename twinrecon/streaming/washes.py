@@ -11,6 +11,8 @@ restart after a stop or a lost executor neither loses nor repeats output.
   calendar day, which the time span bounds, not the data volume.
 * :func:`start_near_matches` pairs each arriving right-only row with left
   rows of its group under ``days`` apart that no right row has matched yet.
+* :func:`start_presence_counts` keeps one-sided rows of both sides counted per
+  day; a left row stops counting once a right row of its key arrives.
 """
 
 from __future__ import annotations
@@ -25,7 +27,7 @@ from pyspark.sql.streaming import StreamingQuery
 
 from .._compat import to_col
 from ..functions import parse_day
-from ..operators.presence import near_matches, one_sided
+from ..operators.presence import distinct_keys, near_matches, one_sided
 
 KEYS = ("esn", "wash_date")
 GROUP = ("esn", "wash_type")
@@ -184,3 +186,53 @@ def read_near_matches(spark: SparkSession, output: str, keys: Sequence[str] = KE
     left_key = {k: (k if k != date else f"{date}_left") for k in keys}
     seen = seen.select(*[F.col(k).alias(left_key[k]) for k in keys])
     return pairs.join(seen, list(left_key.values()), "left_anti").select(*pairs.columns).distinct()
+
+
+def start_presence_counts(
+    right_stream: DataFrame,
+    left: DataFrame,
+    output: str,
+    checkpoint: str,
+    keys: Sequence[str] = KEYS,
+    date: str = "wash_date",
+    available_now: bool = True,
+) -> StreamingQuery:
+    """Keep one-sided rows of both sides counted per day as right rows arrive.
+
+    ``<output>/changes`` holds what each micro-batch changes in the counts: arriving rows
+    whose key the left lacks, and left rows whose first partner arrives.  ``<output>/matched``
+    holds the left keys that partners arrived for.  Both are written per batch with overwrite, so a
+    replayed batch replaces its own part.  :func:`read_presence_counts` adds the changes up.
+    """
+    keys = list(keys)
+    spark = left.sparkSession
+    changes, matched = os.path.join(output, "changes"), os.path.join(output, "matched")
+    none = F.lit(0).cast("bigint")
+    day = parse_day(date).alias("wash_day")
+    # All left rows are one-sided before the first batch.
+    start = left.groupBy(day).agg(F.count(F.lit(1)).alias("left_only")).withColumn("right_only", none)
+    materialize_once(start, os.path.join(changes, "batch=-1"))
+    left_counts = left.select(*[to_col(k) for k in keys]).dropna().groupBy(*keys).agg(F.count(F.lit(1)).alias("left_rows"))
+    left_counts = materialize_once(left_counts, os.path.join(checkpoint, "left_counts"))
+
+    def step(batch: DataFrame, batch_id: int) -> None:
+        own = os.path.join(matched, f"batch={batch_id}")
+        left_counts.join(distinct_keys(batch, keys), keys, "left_semi").write.mode("overwrite").parquet(own)
+        earlier = spark.read.parquet(matched).where(F.col("batch") < batch_id).select(*keys)
+        partnered = spark.read.parquet(own).join(earlier, keys, "left_anti").select(day, (-F.col("left_rows")).alias("left_only"), none.alias("right_only"))
+        arrived = batch.groupBy(*keys).agg(F.count(F.lit(1)).alias("rows")).join(left_counts, keys, "left")
+        unmatched = arrived.select(day, none.alias("left_only"), F.when(F.col("left_rows").isNull(), F.col("rows")).otherwise(none).alias("right_only"))
+        _sum_by_day(partnered.unionByName(unmatched)).write.mode("overwrite").parquet(os.path.join(changes, f"batch={batch_id}"))
+
+    writer = right_stream.writeStream.option("checkpointLocation", checkpoint).foreachBatch(step)
+    writer = writer.trigger(availableNow=True) if available_now else writer.trigger(processingTime="1 minute")
+    return writer.start()
+
+
+def _sum_by_day(changes: DataFrame) -> DataFrame:
+    return changes.groupBy("wash_day").agg(F.sum("left_only").alias("left_only"), F.sum("right_only").alias("right_only"))
+
+
+def read_presence_counts(spark: SparkSession, output: str) -> DataFrame:
+    """``wash_day``, ``left_only``, ``right_only`` as of the last finished micro-batch, for every day of either side."""
+    return _sum_by_day(spark.read.parquet(os.path.join(output, "changes")))
