@@ -138,3 +138,11 @@ def test_licenses(spark, odd_docs, no_docs):
         (1, "Apache-2.0", 1.0), (2, "MIT", 1.0), (2, "GPL-3.0", 1.0),
     }
     assert licenses.find_licenses(odd_docs).count() == licenses.find_licenses(no_docs).count() == 0
+
+
+def test_passages_like_a_template_hold_a_telling_word():
+    templates = [["a b", "b c", "c d", "d e"], ["x y"], ["license under", "under the", "the mit"]]
+    words = set(licenses.telling_words(templates, 2 / 3))
+    for pairs in templates:
+        without = [p for p in pairs if words.isdisjoint(p.split())]
+        assert len(without) < 2 / 3 * len(pairs)

@@ -3,19 +3,25 @@
 Each sentence or line of a text is normalised and compared with licence
 statements by the Dice coefficient over pairs of successive words.  Two sets can
 only be alike if their sizes are, so a template meets only passages whose size
-lies within the bounds that the least likeness implies.
+lies within the bounds that the least likeness implies.  For the same reason a
+passage must hold some of a template's words; all others are passed over before
+any pairs are formed.
 """
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from .._compat import quote
 
 MIN_DICE = 0.8
-# Passages are sentences or lines.
-PASSAGE_END = r"(?<=[.!?])\s+|\n+"
+# Passages are sentences or lines; these end sentences.
+SENTENCE_END = r"[.!?]\s+"
+# Words of licence statements that most other texts hold as well.
+FREQUENT = set("above and any appear by following in including is it may of or person provided that the this to under with without".split())
 
 # Licences by identifier, with the names that notices use for them.
 NAMES = {
@@ -70,10 +76,11 @@ SENTENCES = {
 }
 
 
-def _words(passage: Column) -> Column:
-    """Lower-case words, with everything but letters and digits as separators."""
-    plain = F.trim(F.regexp_replace(F.lower(passage), r"[^\p{L}\p{N}]+", " "))
-    return F.split(plain, " ")
+def _passages(text: Column) -> Column:
+    """The sentences and lines of a text in lower case, with a blank on each side of every word and nothing else."""
+    lines = F.regexp_replace(F.lower(text), SENTENCE_END, "\n")
+    plain = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " ")
+    return F.split(F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" ")), "\n")
 
 
 def _pairs(words: str) -> Column:
@@ -88,10 +95,26 @@ def templates(spark: SparkSession) -> DataFrame:
     rows = [(i, licence, text) for i, (licence, text) in enumerate(texts)]
     return (
         spark.createDataFrame(rows, "template int, licence string, text string")
-        .withColumn("words", _words(F.col("text"))).select("template", "licence", _pairs("words").alias("pairs"))
+        .withColumn("words", F.split(F.trim(F.array_join(_passages(F.col("text")), "")), " +"))
+        .select("template", "licence", _pairs("words").alias("pairs"))
     )
 
 
+def telling_words(templates: list[list[str]], ratio: float) -> list[str]:
+    """Words of which a passage must hold one to share ``ratio`` of the pairs of any template.
+
+    Of every template, words are taken until the pairs without them are too few.
+    """
+    telling: set[str] = set()
+    for pairs in templates:
+        words = {w for pair in pairs for w in pair.split(" ")}
+        for word in sorted(words, key=lambda w: (w not in telling, w in FREQUENT, -len(w), w)):
+            if sum(telling.isdisjoint(pair.split(" ")) for pair in pairs) < ratio * len(pairs):
+                break
+            telling.add(word)
+    return sorted(telling)
+
+
 def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, licence, dice, passages)``: the licences that each document's passages state.
 
@@ -103,13 +126,17 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE, id_col: str = "do
     known = templates(docs.sparkSession).withColumn("template_size", F.size("pairs"))
     # Likeness 2s/(n+m) with s at most the smaller size bounds the ratio of the sizes.
     ratio = min_dice / (2 - min_dice)
-    least, most = known.agg(F.min("template_size"), F.max("template_size")).first()
+    statements = [r.pairs for r in known.select("pairs").collect()]
+    least, most = min(map(len, statements)), max(map(len, statements))
+    telling = reduce(lambda a, b: a | b, [F.contains("passage", F.lit(f"{w} ")) for w in telling_words(statements, ratio)])
     by_pair = F.broadcast(known.select("template", "licence", "template_size", F.explode("pairs").alias("pair")))
     passages = (
-        docs.select(F.col(quote(id_col)).alias("id"), F.posexplode(F.split(F.col(quote(text_col)), PASSAGE_END)).alias("at", "passage"))
-        .select("id", "at", _words(F.col("passage")).alias("words"))
+        docs.select(F.col(quote(id_col)).alias("id"), F.posexplode(_passages(F.col(quote(text_col)))).alias("at", "passage"))
+        .where(telling)
+        # Generated columns: conditions on them stay behind the one above and don't work them out again.
+        .select("id", "at", F.explode(F.array(F.split(F.trim("passage"), " "))).alias("words"))
         .where(F.size("words") > least * ratio)
-        .select("id", "at", _pairs("words").alias("pairs"))
+        .select("id", "at", F.explode(F.array(_pairs("words"))).alias("pairs"))
         .withColumn("size", F.size("pairs"))
         .where(F.col("size").between(least * ratio, most / ratio))
     )
