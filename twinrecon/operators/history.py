@@ -2,7 +2,7 @@
 
 from __future__ import annotations
 
-from collections.abc import Sequence
+from collections.abc import Iterator, Sequence
 
 import pandas as pd
 from pyspark.sql import DataFrame
@@ -22,18 +22,21 @@ def closest_partners(pairs: DataFrame, group: Sequence[str], date: str) -> DataF
     left, right = f"{date}_left", f"{date}_right"
     columns = [*group, left, right, "date_diff"]
 
-    def settle(candidates: pd.DataFrame) -> pd.DataFrame:
-        lefts, rights, taken = set(), set(), []
-        for row in candidates.sort_values(["date_diff", left, right]).itertuples(index=False):
-            a, b = getattr(row, left), getattr(row, right)
-            taken.append(a not in lefts and b not in rights)
-            if taken[-1]:
-                lefts.add(a)
-                rights.add(b)
-        return candidates.sort_values(["date_diff", left, right])[taken]
+    def settle(batches: Iterator[pd.DataFrame]) -> Iterator[pd.DataFrame]:
+        current, used = None, set()
+        for batch in batches:
+            taken = []
+            for *key, a, b, _ in batch.itertuples(index=False, name=None):
+                if key != current:
+                    current, used = key, set()
+                taken.append(("left", a) not in used and ("right", b) not in used)
+                if taken[-1]:
+                    used |= {("left", a), ("right", b)}
+            yield batch[taken]
 
     narrow = pairs.select(*[to_col(c) for c in columns])
-    return narrow.groupBy(*group).applyInPandas(settle, narrow.schema)
+    ordered = narrow.repartition(*group).sortWithinPartitions(*group, "date_diff", left, right)
+    return ordered.mapInPandas(settle, narrow.schema)
 
 
 def merge_histories(
