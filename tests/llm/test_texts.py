@@ -5,6 +5,7 @@ from __future__ import annotations
 import os
 import random
 import re
+import textwrap
 
 import numpy as np
 import pytest
@@ -140,6 +141,20 @@ def test_licenses(spark, odd_docs, no_docs):
     assert licenses.find_licenses(odd_docs).count() == licenses.find_licenses(no_docs).count() == 0
 
 
+def test_wrapped_licenses(spark):
+    permission = textwrap.wrap(licenses.SENTENCES["MIT"][0], 72)
+    docs = spark.createDataFrame(
+        [
+            (1, "\n".join(["MIT License", "", "Copyright (c) 2020 A. Author", "", *permission, "", "And so on."])),
+            (2, "\n".join(["/*", *[f" * {line}" for line in permission], " */", "int main() { return 0; }"])),
+            (3, "Some prose. Licensed under the Apache\nLicense, Version 2.0. More prose\nfollows here."),
+            (3, "Some prose. Licensed under the Apache\nLicense, Version 2.0. More prose\nfollows here."),
+        ],
+        "doc_id long, text string",
+    )
+    assert {tuple(r) for r in licenses.find_licenses(docs).collect()} == {(1, "MIT", 1.0, 1), (2, "MIT", 1.0, 1), (3, "Apache-2.0", 1.0, 2)}
+
+
 def test_passages_like_a_template_hold_a_telling_word():
     templates = [["a b", "b c", "c d", "d e"], ["x y"], ["license under", "under the", "the mit"]]
     words = set(licenses.telling_words(templates, 2 / 3))

@@ -1,25 +1,27 @@
 """Licence notices in documents, found by likeness to templates.
 
-Each sentence or line of a text is normalised and compared with licence
-statements by the Dice coefficient over pairs of successive words.  Two sets can
-only be alike if their sizes are, so a template meets only passages whose size
-lies within the bounds that the least likeness implies.  For the same reason a
-passage must hold some of a template's words; all others are passed over before
-any pairs are formed.
+Lines, sentences, paragraphs and the whole of a text are normalised and compared with
+licence statements by the Dice coefficient over pairs of successive words.  Only lines
+end at a line break, so wrapped statements are found as well.  Two sets can only be
+alike if their sizes are, and if most of a passage's pairs occur in templates at all;
+passages without this are passed over before any are compared.
 """
 
 from __future__ import annotations
 
-from functools import reduce
+import json
 
-from pyspark.sql import Column, DataFrame, SparkSession
+from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from .._compat import quote
 
 MIN_DICE = 0.8
-# Passages are sentences or lines; these end sentences.
-SENTENCE_END = r"[.!?]\s+"
+# Everything but letters, digits, line breaks and the marks that end sentences.
+BETWEEN_WORDS = r"[^\p{L}\p{N}\n.!?]+|[.!?]+(?!\s)"
+BLANK_LINE = r"\n *\n"
+# Bits that mark the word pairs of all templates, in numbers of 64 bits.
+MARKS = 1 << 14
 # Words of licence statements that most other texts hold as well.
 FREQUENT = set("above and any appear by following in including is it may of or person provided that the this to under with without".split())
 
@@ -76,30 +78,55 @@ SENTENCES = {
 }
 
 
-def _passages(text: Column) -> Column:
-    """The sentences and lines of a text in lower case, with a blank on each side of every word and nothing else."""
-    lines = F.regexp_replace(F.lower(text), SENTENCE_END, "\n")
-    plain = F.regexp_replace(lines, r"[^\p{L}\p{N}\n]+", " ")
-    return F.split(F.concat(F.lit(" "), F.replace(plain, F.lit("\n"), F.lit(" \n ")), F.lit(" ")), "\n")
+def _passages(plain: str) -> Column:
+    """The lines, sentences and paragraphs of a text and all of it: four arrays, NULL where they repeat another one."""
+    text = F.col(plain)
+    return F.array(
+        F.split(text, r"[.!?\n]"),
+        F.when(F.contains(text, F.lit("\n")), F.split(text, rf"[.!?]|{BLANK_LINE}")),
+        F.when(text.rlike(BLANK_LINE), F.split(text, BLANK_LINE)),
+        F.array(text),
+    )
+
+
+def _plain(text: Column) -> Column:
+    """A text in lower case, of words, blanks, line breaks and sentence ends only."""
+    return F.regexp_replace(F.lower(text), BETWEEN_WORDS, " ")
+
+
+def _words(passage: str) -> Column:
+    return F.array_remove(F.split(F.translate(F.col(passage), ".!?\n", "    "), " "), "")
 
 
 def _pairs(words: str) -> Column:
-    """The distinct pairs of successive words of an array column with two words at least."""
-    return F.expr(f"array_distinct(zip_with(slice({words}, 1, size({words}) - 1), slice({words}, 2, size({words}) - 1), (a, b) -> concat(a, ' ', b)))")
+    """The distinct pairs of successive words of an array column with two words at least, as hashes."""
+    return F.expr(f"array_distinct(zip_with(slice({words}, 1, size({words}) - 1), slice({words}, 2, size({words}) - 1), (a, b) -> xxhash64(a, b)))")
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """``(template, licence, pairs)``: the word pairs of every known licence statement."""
+    """``(template, licence, words, pairs)``: the words and word pairs of every known licence statement."""
     texts = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
     texts += [(licence, sentence) for licence, sentences in SENTENCES.items() for sentence in sentences]
     rows = [(i, licence, text) for i, (licence, text) in enumerate(texts)]
     return (
         spark.createDataFrame(rows, "template int, licence string, text string")
-        .withColumn("words", F.split(F.trim(F.array_join(_passages(F.col("text")), "")), " +"))
-        .select("template", "licence", _pairs("words").alias("pairs"))
+        .withColumn("plain", _plain(F.col("text"))).withColumn("words", _words("plain"))
+        .select("template", "licence", "words", _pairs("words").alias("pairs"))
     )
 
 
+def _share_known(pairs: str, known: set[int]) -> Column:
+    """The share of an array's hashes that occur in ``known``, or slightly more."""
+    marks = [0] * MARKS
+    for pair in known:
+        marks[(pair >> 6) % MARKS] |= 1 << (pair & 63)
+    signed = F.from_json(F.lit(json.dumps([m - (m >> 63 << 64) for m in marks])), "array<bigint>")
+    hits = F.filter(pairs, lambda p: F.getbit(
+        F.element_at(signed, F.shiftright(p, 6).bitwiseAND(F.lit(MARKS - 1)).cast("int") + 1), p.bitwiseAND(F.lit(63)).cast("int")
+    ) == 1)
+    return F.size(hits) / F.size(pairs)
+
+
 def telling_words(templates: list[list[str]], ratio: float) -> list[str]:
     """Words of which a passage must hold one to share ``ratio`` of the pairs of any template.
 
@@ -118,38 +145,49 @@ def telling_words(templates: list[list[str]], ratio: float) -> list[str]:
 def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE, id_col: str = "doc_id", text_col: str = "text") -> DataFrame:
     """``(id, licence, dice, passages)``: the licences that each document's passages state.
 
-    ``passages`` counts the sentences or lines for which this licence's template is the
-    most like one (ties to the first template), and ``dice`` is the largest likeness.
+    ``passages`` counts the passages for which this licence's template is the most like
+    one, and ``dice`` is the largest likeness.  As lines, sentences and paragraphs
+    overlap, only the kind with most of them counts.  A passage that several licences
+    share goes to the one of which the document holds most, then to the first template.
     Documents without a notice, empty and NULL texts among them, have no row.  Repeated
     ids are answered together.
     """
     known = templates(docs.sparkSession).withColumn("template_size", F.size("pairs"))
     # Likeness 2s/(n+m) with s at most the smaller size bounds the ratio of the sizes.
     ratio = min_dice / (2 - min_dice)
-    statements = [r.pairs for r in known.select("pairs").collect()]
-    least, most = min(map(len, statements)), max(map(len, statements))
-    telling = reduce(lambda a, b: a | b, [F.contains("passage", F.lit(f"{w} ")) for w in telling_words(statements, ratio)])
+    statements = known.select("words", "pairs").collect()
+    least, most = min(len(r.pairs) for r in statements), max(len(r.pairs) for r in statements)
+    telling = telling_words([list({f"{a} {b}" for a, b in zip(r.words, r.words[1:])}) for r in statements], ratio)
     by_pair = F.broadcast(known.select("template", "licence", "template_size", F.explode("pairs").alias("pair")))
     passages = (
-        docs.select(F.col(quote(id_col)).alias("id"), F.posexplode(_passages(F.col(quote(text_col)))).alias("at", "passage"))
-        .where(telling)
-        # Generated columns: conditions on them stay behind the one above and don't work them out again.
-        .select("id", "at", F.explode(F.array(F.split(F.trim("passage"), " "))).alias("words"))
-        .where(F.size("words") > least * ratio)
-        .select("id", "at", F.explode(F.array(_pairs("words"))).alias("pairs"))
+        # Generated columns: conditions on them stay behind the ones above and don't work them out again.
+        docs.select(F.col(quote(id_col)).alias("id"), F.monotonically_increasing_id().alias("row"), F.explode(F.array(_plain(F.col(quote(text_col))))).alias("plain"))
+        .select("id", "row", F.posexplode(_passages("plain")).alias("kind", "parts"))
+        .select("id", "row", "kind", F.posexplode("parts").alias("at", "passage"))
+        .select("id", "row", "kind", "at", F.explode(F.array(_words("passage"))).alias("words"))
+        .where((F.size("words") > least * ratio) & F.exists("words", lambda w: w.isin(telling)))
+        .select("id", "row", "kind", "at", F.explode(F.array(_pairs("words"))).alias("pairs"))
         .withColumn("size", F.size("pairs"))
         .where(F.col("size").between(least * ratio, most / ratio))
+        .where(_share_known("pairs", {p for r in statements for p in r.pairs}) >= ratio)
     )
     fits = (F.col("size") >= F.col("template_size") * ratio) & (F.col("size") * ratio <= F.col("template_size"))
-    shared = (
-        passages.select("id", "at", "size", F.explode("pairs").alias("pair"))
+    passage = ["id", "row", "kind", "at"]
+    alike = (
+        passages.select(*passage, "size", F.explode("pairs").alias("pair"))
         .join(by_pair, "pair").where(fits)
-        .groupBy("id", "at", "size", "template", "licence", "template_size").agg(F.count("*").alias("shared"))
+        .groupBy(*passage, "size", "template", "licence", "template_size").agg(F.count("*").alias("shared"))
         .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
         .where(F.col("dice") >= min_dice)
     )
-    best = shared.groupBy("id", "at").agg(F.max(F.struct("dice", (-F.col("template")).alias("order"), "licence")).alias("best"))
+    best = (
+        alike.withColumn("most", F.max("dice").over(Window.partitionBy("row", "kind", "at"))).where("dice = most")
+        .groupBy(*passage, "dice", "licence").agg((-F.min("template")).alias("order"))
+        .withColumn("held", F.count("*").over(Window.partitionBy("row", "licence")))
+        .groupBy(*passage).agg(F.max(F.struct("held", "order", "licence", "dice")).alias("best"))
+    )
     return (
-        best.groupBy(F.col("id").alias(id_col), F.col("best.licence").alias("licence"))
-        .agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages"))
+        best.groupBy("id", "row", "kind", "best.licence").agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages"))
+        .groupBy("id", "row", "licence").agg(F.max("dice").alias("dice"), F.max("passages").alias("passages"))
+        .groupBy(F.col("id").alias(id_col), "licence").agg(F.max("dice").alias("dice"), F.sum("passages").alias("passages"))
     )
