@@ -155,6 +155,52 @@ def test_wrapped_licenses(spark):
     assert {tuple(r) for r in licenses.find_licenses(docs).collect()} == {(1, "MIT", 1.0, 1), (2, "MIT", 1.0, 1), (3, "Apache-2.0", 1.0, 2)}
 
 
+def test_whole_licenses(spark):
+    rows = []
+    for licence in licenses.NAMES:
+        text = (licenses.TEXTS / f"{licence}.txt").read_text(encoding="utf-8")
+        comment = "\n".join(f" * {line}" for line in text.split("\n"))
+        rows += [(licence, f"Copyright (c) 2020 A. Author\n\n{text}"), (licence, f"/*\n{comment}\n */\n" + "call(a, b);\n" * 2000)]
+        rows += [(licence, " ".join(text.split()))]
+    docs = spark.createDataFrame([(f"{i} {licence}", text) for i, (licence, text) in enumerate(rows)], "doc_id string, text string")
+    found = sorted((r.doc_id, r.licence, r.dice) for r in licenses.find_licenses(docs).collect())
+    assert found == sorted((f"{i} {licence}", licence, 1.0) for i, (licence, _) in enumerate(rows))
+
+
+GNU = """
+# This {0} is free software; you can redistribute it and/or modify
+# it under the terms of the GNU {1} as published by
+# the Free Software Foundation; either version {2} of the License, or
+# (at your option) any later version.
+#
+# This {0} is distributed in the hope that it will be useful,
+# but WITHOUT ANY WARRANTY; without even the implied warranty of
+# MERCHANTABILITY or FITNESS FOR A PARTICULAR PURPOSE.  See the
+# GNU {1} for more details.
+#
+# You should have received a copy of the GNU {1}
+# along with this {0}.  If not, see <https://www.gnu.org/licenses/>.
+"""
+
+
+def test_standard_notices(spark):
+    notices = {
+        "GPL-2.0": GNU.format("program", "General Public License", "2"),
+        "GPL-3.0": GNU.format("program", "General Public License", "3"),
+        "LGPL-2.1": GNU.format("library", "Lesser General Public License", "2.1"),
+        "LGPL-3.0": GNU.format("library", "Lesser General Public License", "3"),
+        "AGPL-3.0": GNU.format("program", "Affero General Public License", "3"),
+        "Apache-2.0": '// Licensed under the Apache License, Version 2.0 (the "License");\n// you may not use this file except in compliance with the License.',
+        "MPL-2.0": "/* This Source Code Form is subject to the terms of the Mozilla Public\n * License, v. 2.0. If a copy of the MPL was not distributed with this\n"
+        " * file, You can obtain one at http://mozilla.org/MPL/2.0/. */",
+        "BSL-1.0": "// Distributed under the Boost Software License, Version 1.0.\n// (See accompanying file LICENSE_1_0.txt or copy at\n// http://www.boost.org/LICENSE_1_0.txt)",
+        "CC-BY-4.0": "This work is licensed under a Creative Commons\nAttribution 4.0 International License.",
+        "BSD-2-Clause": "# SPDX-License-Identifier: BSD-2-Clause",
+    }
+    docs = spark.createDataFrame(list(notices.items()), "doc_id string, text string")
+    assert sorted((r.doc_id, r.licence) for r in licenses.find_licenses(docs).collect()) == sorted((k, k) for k in notices)
+
+
 def test_passages_like_a_template_hold_a_telling_word():
     templates = [["a b", "b c", "c d", "d e"], ["x y"], ["license under", "under the", "the mit"]]
     words = set(licenses.telling_words(templates, 2 / 3))

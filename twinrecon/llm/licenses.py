@@ -1,4 +1,4 @@
-"""Licence notices in documents, found by likeness to templates.
+"""Licence notices and licence texts in documents, found by likeness to templates.
 
 Lines, sentences, paragraphs and the whole of a text are normalised and compared with
 licence statements by the Dice coefficient over pairs of successive words.  Only lines
@@ -10,6 +10,8 @@ passages without this are passed over before any are compared.
 from __future__ import annotations
 
 import json
+import re
+from pathlib import Path
 
 from pyspark.sql import Column, DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
@@ -20,6 +22,10 @@ MIN_DICE = 0.8
 # Everything but letters, digits, line breaks and the marks that end sentences.
 BETWEEN_WORDS = r"[^\p{L}\p{N}\n.!?]+|[.!?]+(?!\s)"
 BLANK_LINE = r"\n *\n"
+# Paragraphs and sentences of licence texts with fewer words, such as headings, say too little to tell a licence.
+LEAST_WORDS = 12
+# Licences share passages, so these tell a licence only where they make up this share of its text.
+LEAST_SHARE = 0.5
 # Bits that mark the word pairs of all templates, in numbers of 64 bits.
 MARKS = 1 << 14
 # Words of licence statements that most other texts hold as well.
@@ -39,6 +45,7 @@ NAMES = {
     "GPL-2.0": ["GNU General Public License, version 2"],
     "GPL-3.0": ["GNU General Public License, version 3"],
     "ISC": ["ISC License"],
+    "LGPL-2.1": ["GNU Lesser General Public License, version 2.1"],
     "LGPL-3.0": ["GNU Lesser General Public License, version 3"],
     "MIT": ["MIT License"],
     "MPL-2.0": ["Mozilla Public License, Version 2.0", "Mozilla Public License 2.0"],
@@ -54,7 +61,12 @@ NOTICES = [
     "This project is licensed under the {}",
     "This program is free software: you can redistribute it and/or modify it under the terms of the {}",
 ]
-# Sentences by which full licence texts are known.
+# How source files refer to versions of the GNU licences.
+GNU_NOTICE = (
+    "This program is free software: you can redistribute it and/or modify it under the terms of the {} as published by "
+    "the Free Software Foundation, either version {} of the License"
+)
+# Sentences by which licences are known, in their texts or in the notices that these ask for.
 SENTENCES = {
     "MIT": [
         "Permission is hereby granted, free of charge, to any person obtaining a copy of this software and associated "
@@ -75,7 +87,24 @@ SENTENCES = {
         "with the License.",
     ],
     "Unlicense": ["This is free and unencumbered software released into the public domain."],
+    "MPL-2.0": [
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v. 2.0. If a copy of the MPL was not "
+        "distributed with this file, You can obtain one at https://mozilla.org/MPL/2.0/.",
+        "This Source Code Form is subject to the terms of the Mozilla Public License, v2.0",
+    ],
+    "BSL-1.0": [
+        "Distributed under the Boost Software License, Version 1.0. (See accompanying file LICENSE_1_0.txt or copy at "
+        "https://www.boost.org/LICENSE_1_0.txt)",
+    ],
+    "CC0-1.0": [
+        "To the extent possible under law, the author(s) have dedicated all copyright and related and neighboring rights to "
+        "this software to the public domain worldwide.",
+        "To the extent possible under law, the person who associated CC0 with this work has waived all copyright and related "
+        "or neighboring rights to this work.",
+    ],
 }
+# Whole licences, one file each.
+TEXTS = Path(__file__).with_name("license_texts")
 
 
 def _passages(plain: str) -> Column:
@@ -104,14 +133,29 @@ def _pairs(words: str) -> Column:
 
 
 def templates(spark: SparkSession) -> DataFrame:
-    """``(template, licence, words, pairs)``: the words and word pairs of every known licence statement."""
+    """``(template, licence, share, words, pairs)``: the words and word pairs of every known licence statement.
+
+    ``share`` is 1 for notices and whole texts; for a part of a text it is the part's share of the words.
+    """
     texts = [(licence, notice.format(name)) for licence, names in NAMES.items() for name in names for notice in NOTICES]
     texts += [(licence, sentence) for licence, sentences in SENTENCES.items() for sentence in sentences]
-    rows = [(i, licence, text) for i, (licence, text) in enumerate(texts)]
+    parts = []
+    texts += [(licence, f"SPDX-License-Identifier: {licence}") for licence in NAMES]
+    for licence, names in NAMES.items():
+        name, _, version = names[0].partition(", version ")
+        if name.startswith("GNU "):
+            notice = GNU_NOTICE.format(name, version)
+            texts += [(licence, notice), (licence, f"{notice}, or (at your option) any later version.")]
+        whole = (TEXTS / f"{licence}.txt").read_text(encoding="utf-8")
+        paragraphs = whole.split("\n\n")
+        sentences = [s for p in paragraphs for s in re.split(r"[.!?]\s+", p)]
+        parts += [(licence, p, len(p.split()) / len(whole.split())) for p in dict.fromkeys(paragraphs + sentences) if len(p.split()) >= LEAST_WORDS]
+        texts.append((licence, whole))
+    rows = [(i, *row) for i, row in enumerate([(licence, text, 1.0) for licence, text in texts] + parts)]
     return (
-        spark.createDataFrame(rows, "template int, licence string, text string")
+        spark.createDataFrame(rows, "template int, licence string, text string, share double")
         .withColumn("plain", _plain(F.col("text"))).withColumn("words", _words("plain"))
-        .select("template", "licence", "words", _pairs("words").alias("pairs"))
+        .select("template", "licence", "share", "words", _pairs("words").alias("pairs"))
     )
 
 
@@ -149,6 +193,7 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE, id_col: str = "do
     one, and ``dice`` is the largest likeness.  As lines, sentences and paragraphs
     overlap, only the kind with most of them counts.  A passage that several licences
     share goes to the one of which the document holds most, then to the first template.
+    Parts of a licence's text count where together they make up half of it.
     Documents without a notice, empty and NULL texts among them, have no row.  Repeated
     ids are answered together.
     """
@@ -158,7 +203,7 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE, id_col: str = "do
     statements = known.select("words", "pairs").collect()
     least, most = min(len(r.pairs) for r in statements), max(len(r.pairs) for r in statements)
     telling = telling_words([list({f"{a} {b}" for a, b in zip(r.words, r.words[1:])}) for r in statements], ratio)
-    by_pair = F.broadcast(known.select("template", "licence", "template_size", F.explode("pairs").alias("pair")))
+    by_pair = F.broadcast(known.select("template", "licence", "share", "template_size", F.explode("pairs").alias("pair")))
     passages = (
         # Generated columns: conditions on them stay behind the ones above and don't work them out again.
         docs.select(F.col(quote(id_col)).alias("id"), F.monotonically_increasing_id().alias("row"), F.explode(F.array(_plain(F.col(quote(text_col))))).alias("plain"))
@@ -176,18 +221,23 @@ def find_licenses(docs: DataFrame, min_dice: float = MIN_DICE, id_col: str = "do
     alike = (
         passages.select(*passage, "size", F.explode("pairs").alias("pair"))
         .join(by_pair, "pair").where(fits)
-        .groupBy(*passage, "size", "template", "licence", "template_size").agg(F.count("*").alias("shared"))
+        .groupBy(*passage, "size", "template", "licence", "share", "template_size").agg(F.count("*").alias("shared"))
         .withColumn("dice", 2 * F.col("shared") / (F.col("size") + F.col("template_size")))
         .where(F.col("dice") >= min_dice)
     )
     best = (
-        alike.withColumn("most", F.max("dice").over(Window.partitionBy("row", "kind", "at"))).where("dice = most")
-        .groupBy(*passage, "dice", "licence").agg((-F.min("template")).alias("order"))
+        alike.withColumn("most", F.max("dice").over(Window.partitionBy("row", "kind", "at")))
+        .withColumn("share", F.max("share").over(Window.partitionBy("row", "kind", "at", "licence"))).where("dice = most")
+        .groupBy(*passage, "dice", "licence", "share").agg((-F.min("template")).alias("order"))
         .withColumn("held", F.count("*").over(Window.partitionBy("row", "licence")))
-        .groupBy(*passage).agg(F.max(F.struct("held", "order", "licence", "dice")).alias("best"))
+        .groupBy(*passage).agg(F.max(F.struct("held", "order", "licence", "dice", "share")).alias("best"))
     )
     return (
-        best.groupBy("id", "row", "kind", "best.licence").agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages"))
+        best.groupBy("id", "row", "kind", "best.licence", "best.order")
+        .agg(F.max("best.dice").alias("dice"), F.count("*").alias("passages"), F.max("best.share").alias("share"))
+        .groupBy("id", "row", "kind", "licence")
+        .agg(F.max("dice").alias("dice"), F.sum("passages").alias("passages"), F.sum("share").alias("share"))
+        .where(F.col("share") >= LEAST_SHARE)
         .groupBy("id", "row", "licence").agg(F.max("dice").alias("dice"), F.max("passages").alias("passages"))
         .groupBy(F.col("id").alias(id_col), "licence").agg(F.max("dice").alias("dice"), F.sum("passages").alias("passages"))
     )
