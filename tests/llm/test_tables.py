@@ -127,6 +127,18 @@ def test_shards_keep_copies_together(spark):
     assert len(split) <= 3 and len(where["hot"]) <= 5
 
 
+def test_full_shards_keep_copies_together(spark):
+    for unlinked in (0, 40):
+        texts = [f"pair {i // 2}" for i in range(1600)] + [f"text {i}" for i in range(unlinked)]
+        docs = spark.createDataFrame(list(enumerate(texts)), "doc_id long, text string")
+        rows = sharding.assign_shards(docs).collect()
+        check_shards(rows, 8)
+        where = defaultdict(set)
+        for r in rows:
+            where[texts[r.doc_id]].add(r.shard)
+        assert sum(len(s) > 1 for s in where.values()) <= 7
+
+
 def test_shards_without_unlinked_documents(spark, odd_docs, no_docs):
     docs = spark.createDataFrame([(i, "same") for i in range(101)], "doc_id long, text string")
     check_shards(sharding.assign_shards(docs).collect(), 8)

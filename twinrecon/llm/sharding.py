@@ -2,8 +2,10 @@
 
 Documents start in shards by hash.  In each round, joins count how a document's
 linked documents are spread, and documents move to the shard where most of these
-are, as far as that shard's quota of rows allows.  Unlinked documents fill what is
-left, so that shards differ by one row at most.
+are, as far as that shard's quota of rows allows.  Groups that are still split then
+leave their places together and are dealt out anew, one after the other, so that full
+shards don't keep them apart.  Unlinked documents fill what is left, so that shards
+differ by one row at most.
 
 Linked documents are those of equal text.  Members of a group that start together
 move together, so a group is a few hundred counted units however many rows it has.
@@ -21,6 +23,8 @@ from .tables import running_total, slice_of, stored
 HOMES_PER_SHARD = 32
 # A shard with less than this share of its quota free counts as full, so that groups turn to the next one.
 LEAST_ROOM = 1 / 32
+# Slices for split groups of similar size.
+SIZE_SLICES = 1024
 
 
 def _by_shard(values: list[int], shard: str) -> Column:
@@ -63,6 +67,35 @@ def _propagate(units: DataFrame, quotas: list[int]) -> tuple[DataFrame, int]:
     return moved.drop("moved"), moved.where("moved").count()
 
 
+def _gather(units: DataFrame, quotas: list[int]) -> tuple[DataFrame, int]:
+    """Deal split groups out anew over all places that whole groups don't take.
+
+    Large groups go first, and to the shards with most room.  A unit that would lie
+    across the end of a shard gets none.  Returns the units and how many groups were split.
+    """
+    groups = units.groupBy("group").agg(
+        F.sum("rows").alias("members"), ((F.min("shard") < F.max("shard")) | (F.count("shard") < F.count("*"))).alias("split")
+    )
+    size_class = 63 - F.floor(F.log2("members"))
+    marked = stored(
+        units.join(groups, "group").withColumn("slice", (size_class * SIZE_SLICES + F.pmod(F.xxhash64("group"), F.lit(SIZE_SLICES))).cast("int")),
+        "shard-groups",
+    )
+    split = marked.where("split")
+    count = split.select("group").distinct().count()
+    if not count:
+        return units, 0
+    loads = {r.shard: r.rows for r in marked.where(~F.col("split")).groupBy("shard").agg(F.sum("rows").alias("rows")).collect()}
+    room = {s: max(0, q - loads.get(s, 0)) for s, q in enumerate(quotas)}
+    shard, start = F.lit(None).cast("int"), 0
+    for s in sorted(room, key=lambda s: (-room[s], s)):
+        inside = (F.col("upto") - F.col("rows") >= start) & (F.col("upto") <= start + room[s])
+        shard, start = F.when(inside, F.lit(s)).otherwise(shard), start + room[s]
+    dealt = running_total(split, "rows", [], "slice", ["group", "home"], "upto").withColumn("shard", shard)
+    columns = ["group", "home", "rows", "shard"]
+    return stored(marked.where(~F.col("split")).select(columns).unionByName(dealt.select(columns)), "shard-units"), count
+
+
 def assign_shards(
     docs: DataFrame, shards: int = 8, max_rounds: int = 8, id_col: str = "doc_id", text_col: str = "text"
 ) -> DataFrame:
@@ -94,6 +127,12 @@ def assign_shards(
         units, moves = _propagate(units, quotas)
         if not moves:
             break
+    before = None
+    for _ in range(max_rounds):
+        units, split = _gather(units, quotas)
+        if not split or split == before:
+            break
+        before = split
     return _fill(rows, units, quotas).withColumnRenamed("id", id_col)
 
 
