@@ -3,8 +3,8 @@
 Reports and lineage-cutting tables go to the shared folder the cluster names
 in ``spark.checkpoint.dir``, so every executor can read them and they outlive
 the loss of any one machine.  When the setting is absent on a local master
-(a laptop or a test) a private temporary folder is made and registered as
-the checkpoint folder; on a cluster the setting is required.
+(a laptop or a test) a private temporary folder becomes the session's
+checkpoint folder; on a cluster the setting is required.
 """
 
 from __future__ import annotations
@@ -26,7 +26,6 @@ def shared_root(spark: SparkSession) -> str:
         if not master.startswith("local"):
             raise ValueError("set spark.checkpoint.dir to a folder every executor can reach")
         root = tempfile.mkdtemp(prefix="twinrecon-")
-        spark.conf.set("spark.checkpoint.dir", root)
     if not spark.sparkContext.getCheckpointDir():
         spark.sparkContext.setCheckpointDir(root)
     return root
