@@ -64,14 +64,15 @@ def map_texts(
     id_col: str,
     text_col: str,
     schema: str,
-    prepare: Callable[[], Callable[[list[str]], Iterable[tuple]]],
+    prepare: Callable[[], Callable[..., Iterable[tuple]]],
+    with_ids: bool = False,
 ) -> DataFrame:
     """One row per document: its id and what a function of its text returns.
 
     ``prepare`` is called once in each task.  The function it returns takes a list of
     texts (NULL as empty) and gives one tuple per text, in order, with the columns
-    that ``schema`` names.  What it keeps between lists ends with the task.  No
-    shuffle takes place.
+    that ``schema`` names; using ``with_ids``, it takes the documents' ids as a second
+    list.  What it keeps between lists ends with the task.  No shuffle takes place.
     """
     prepare_workers(docs.sparkSession)
     source = docs.select(F.col(quote(id_col)).alias("key"), F.coalesce(F.col(quote(text_col)), F.lit("")).alias("text"))
@@ -82,7 +83,8 @@ def map_texts(
         target, rows_of = to_arrow_schema(out), prepare()
         for batch in batches:
             for keys, texts in chunks(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
-                columns = [keys, *map(list, zip(*rows_of(texts)))]
+                rows = rows_of(texts, keys) if with_ids else rows_of(texts)
+                columns = [keys, *map(list, zip(*rows))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
     return source.mapInArrow(run, out)

@@ -12,7 +12,10 @@ from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from ..sources.tables import read_table
-from . import bpe, fingerprints, language, licenses, mixing, near_duplicates, neighbours, personal_data, secret_scan, sharding
+from . import (
+    bpe, fingerprints, infilling, language, licenses, mixing, near_duplicates, neighbours, personal_data, repeated_passages,
+    secret_scan, sharding,
+)
 
 # Kinds whose spans every scan reports alike; rules added later leave their digest as it is.
 BASE_SECRETS = ("assign", "access", "hex")
@@ -105,3 +108,18 @@ def personal_data_spans(spark: SparkSession, data_dir: str) -> DataFrame:
 def license_notices(spark: SparkSession, data_dir: str) -> DataFrame:
     """The licences that documents state."""
     return licenses.find_licenses(_documents(spark, data_dir))
+
+
+def unrepeated_words(spark: SparkSession, data_dir: str) -> DataFrame:
+    """What is left of every document without the passages of 20 words or more that occur earlier."""
+    cleaned = repeated_passages.remove_repeats(_documents(spark, data_dir))
+    return cleaned.select("doc_id", "n_words", "n_removed", F.sha2("kept", 256).alias("kept_sha256"))
+
+
+def infilled_documents(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every document cut at two line ends for fill-in-the-middle training, and the text rebuilt from that."""
+    changed = infilling.fill_in_middle(_documents(spark, data_dir))
+    return changed.select(
+        "doc_id", F.col("units").alias("n"), "form", "prefix_chars", "middle_chars",
+        F.sha2("output", 256).alias("output_sha256"), F.sha2(infilling.restored(), 256).alias("restored_sha256"),
+    )
