@@ -1,6 +1,6 @@
 """Readers and writers: Parquet tables, CSV extracts and CSV reports."""
 
-from .csv import read_extract, read_measure_reports, write_extract, write_measure_reports
+from .csv import load_checked, read_checked, read_extract, read_measure_reports, write_extract, write_measure_reports
 from .storage import fresh_dir, shared_root
 from .tables import (
     EXTRACT_TABLES,
@@ -22,6 +22,8 @@ __all__ = [
     "WASHES_LEFT",
     "WASHES_RIGHT",
     "fresh_dir",
+    "load_checked",
+    "read_checked",
     "read_extract",
     "read_measure_reports",
     "read_table",
