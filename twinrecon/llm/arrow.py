@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+import ctypes
+import gc
 import os
 import tempfile
 import zipfile
@@ -59,6 +61,18 @@ def chunks(keys: list, texts: list[str], limit: int = CHUNK_CHARS) -> Iterator[t
         yield keys[start:], texts[start:]
 
 
+def release_memory() -> None:
+    """Give memory that a finished task no longer uses back to the system.
+
+    Python workers outlive their tasks, and several of them may wait while others run.
+    """
+    gc.collect()
+    pa.default_memory_pool().release_unused()
+    trim = getattr(ctypes.CDLL(None), "malloc_trim", None)
+    if trim:
+        trim(0)
+
+
 def map_texts(
     docs: DataFrame,
     id_col: str,
@@ -66,25 +80,33 @@ def map_texts(
     schema: str,
     prepare: Callable[[], Callable[..., Iterable[tuple]]],
     with_ids: bool = False,
+    chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
     """One row per document: its id and what a function of its text returns.
 
     ``prepare`` is called once in each task.  The function it returns takes a list of
     texts (NULL as empty) and gives one tuple per text, in order, with the columns
     that ``schema`` names; using ``with_ids``, it takes the documents' ids as a second
-    list.  What it keeps between lists ends with the task.  No shuffle takes place.
+    list.  A list holds about ``chunk_chars`` characters.  What it keeps between lists ends
+    with the task.  No shuffle takes place.
     """
     prepare_workers(docs.sparkSession)
     source = docs.select(F.col(quote(id_col)).alias("key"), F.coalesce(F.col(quote(text_col)), F.lit("")).alias("text"))
     results = _parse_datatype_string(schema)
     out = StructType([docs.select(F.col(quote(id_col))).schema[0], *results.fields])
 
-    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        target, rows_of = to_arrow_schema(out), prepare()
+    def results_of(batches: Iterator[pa.RecordBatch], rows_of: Callable[..., Iterable[tuple]]) -> Iterator[pa.RecordBatch]:
+        target = to_arrow_schema(out)
         for batch in batches:
-            for keys, texts in chunks(batch.column("key").to_pylist(), batch.column("text").to_pylist()):
+            for keys, texts in chunks(batch.column("key").to_pylist(), batch.column("text").to_pylist(), chunk_chars):
                 rows = rows_of(texts, keys) if with_ids else rows_of(texts)
                 columns = [keys, *map(list, zip(*rows))]
                 yield pa.RecordBatch.from_arrays([pa.array(c, f.type) for c, f in zip(columns, target)], schema=target)
 
+    def run(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        try:
+            yield from results_of(batches, prepare())
+        finally:
+            release_memory()
+
     return source.mapInArrow(run, out)

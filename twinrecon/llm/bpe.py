@@ -18,12 +18,12 @@ import numpy as np
 import regex
 from pyspark.sql import DataFrame, SparkSession
 
-from .arrow import map_texts
+from .arrow import CHUNK_CHARS, map_texts
 
 END = "</w>"
 # Entries kept in a task before a cache starts afresh.
 MAX_WORDS = 400_000
-MAX_PAIRS = 1_000_000
+MAX_PAIRS = 300_000
 # Longest word, in symbols, whose merges are searched in a plain list.
 SHORT = 60
 NO_RULE = (1 << 62, -1)
@@ -42,7 +42,8 @@ def byte_symbols() -> dict[int, str]:
 class WordEncoder:
     """Encodes and decodes texts with a lower-casing, byte-level BPE vocabulary that marks word ends."""
 
-    def __init__(self, definition: str):
+    def __init__(self, definition: str, max_words: int = MAX_WORDS):
+        self.max_words = max_words
         spec = json.loads(definition)
         model = spec["model"]
         if model.get("type") != "BPE" or model.get("end_of_word_suffix") != END or model.get("byte_fallback"):
@@ -62,14 +63,18 @@ class WordEncoder:
         self.splitter = regex.compile("(" + "|".join(map(regex.escape, sorted(self.special, key=len, reverse=True))) + ")")
         self.bytes_to_symbols = {b: s for b, s in byte_symbols().items()}
         self.words: dict[str, bytes] = {}
+        self.older: dict[str, bytes] = {}
         self.compatible: dict[int, bool] = {}
 
     def encode_batch(self, texts: list[str]) -> list[bytes]:
         """Token ids of each text as little-endian unsigned 32-bit integers."""
         split = [self._words(t) for t in texts]
-        if len(self.words) > MAX_WORDS:
-            self.words.clear()
-        self._learn(set().union(*split) - self.words.keys())
+        if len(self.words) > self.max_words:
+            self.older, self.words = self.words, {}
+        wanted = set().union(*split) - self.words.keys()
+        # Words still in use outlive the cache they were learnt in.
+        self.words |= {w: self.older[w] for w in wanted & self.older.keys()}
+        self._learn(wanted - self.words.keys())
         return [b"".join(map(self.words.__getitem__, words)) for words in split]
 
     def decode(self, ids: bytes) -> str:
@@ -192,7 +197,8 @@ class WordEncoder:
 
 
 def encode_texts(
-    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text"
+    docs: DataFrame, tokenizer_file: str, id_col: str = "doc_id", text_col: str = "text",
+    max_words: int = MAX_WORDS, chunk_chars: int = CHUNK_CHARS,
 ) -> DataFrame:
     """Encode every text and decode it again: ``(id, n_tokens, ids, decoded)``, one row per document.
 
@@ -201,15 +207,18 @@ def encode_texts(
     session can read; its content (some megabytes) travels with the job.  A NULL or
     empty text has no tokens and decodes to an empty text.  Repeated rows are encoded
     each; the names of special tokens inside a text become these tokens.
+
+    A task remembers the tokens of up to twice ``max_words`` words and handles ``chunk_chars``
+    characters at a time.  Less of both takes less memory and more time, with the same result.
     """
     definition = _read_text(docs.sparkSession, tokenizer_file)
     shared = docs.sparkSession.sparkContext.broadcast(definition)
 
     def prepare():
-        encoder = WordEncoder(shared.value)
+        encoder = WordEncoder(shared.value, max_words)
         return lambda texts: ((len(ids) // 4, ids, encoder.decode(ids)) for ids in encoder.encode_batch(texts))
 
-    return map_texts(docs, id_col, text_col, "n_tokens long, ids binary, decoded string", prepare)
+    return map_texts(docs, id_col, text_col, "n_tokens long, ids binary, decoded string", prepare, chunk_chars=chunk_chars)
 
 
 def _read_text(spark: SparkSession, path: str) -> str:
