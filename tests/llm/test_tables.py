@@ -11,7 +11,7 @@ import numpy as np
 from pyspark.sql import functions as F
 
 from twinrecon.llm import fingerprints, language, mixing, near_duplicates, neighbours, sharding
-from twinrecon.llm.tables import probably_wanted
+from twinrecon.llm.tables import probably_wanted, without_keys
 
 
 def varied_copies(seed=5):
@@ -70,6 +70,8 @@ def test_filter_keeps_all_wanted_rows_and_few_others(spark):
     kept = [r.id for r in probably_wanted(rows, wanted, "id").collect()]
     assert set(range(0, 20_000, 7)) <= set(kept) and len(kept) < 3_000
     assert probably_wanted(rows, wanted.limit(0), "id").count() == 0
+    assert sorted(r.id for r in without_keys(rows, wanted, "id").collect()) == [i for i in range(20_000) if i % 7]
+    assert without_keys(rows, wanted.limit(0), "id").count() == 20_000
 
 
 def test_prefixes_shorten_with_similarity():

@@ -1,10 +1,9 @@
-"""Documents that share most of their word sequences, found with a MinHash LSH forest.
+"""Documents that share most of their word sequences, found by the minimum hashes they have in common.
 
 A text is the set of its five-word sequences.  Each of several trees labels a set
-with a row of minimum hashes; sorted by label, sets with a common prefix lie side
-by side, and the more similar two sets are, the longer a prefix they share.
-Prefixes are shortened until two sets at the similarity asked for meet in some
-tree with the target probability.  Sets that meet are then compared exactly.
+with a row of minimum hashes, and the more similar two sets are, the longer a prefix of it
+they share.  One prefix length serves the whole table: the longest at which two sets at the
+similarity asked for meet in some tree with the target probability.  Sets that meet are then compared exactly.
 
 Equal sets are counted once and stand for all their documents.  A group of similar
 sets is compared in blocks inside tasks: what leaves a task is one line per set,
@@ -23,7 +22,7 @@ from pyspark.sql import functions as F
 
 from .._compat import quote
 from .arrow import map_texts
-from .tables import probably_wanted, stored
+from .tables import probably_wanted, stored, without_keys
 
 WORDS = 5
 SIMILARITY = 0.8
@@ -282,9 +281,11 @@ def keep_one_of_each(docs: DataFrame, id_col: str = "doc_id", text_col: str = "t
     """
     found = near_duplicates(docs, id_col=id_col, text_col=text_col, **options)
     key = F.col(quote(id_col))
-    kept = stored(found.where(key.isNotNull() & (key == F.col("class_id"))).groupBy(key.alias("_id")).agg(F.count("*").alias("_n")), "kept")
-    unique = docs.join(kept.select("_id"), key == F.col("_id"), "left_semi")
-    if kept.where("_n > 1").take(1):
+    least = F.count_if(key == F.col("class_id"))
+    ids = stored(found.where(key.isNotNull()).groupBy(key.alias(id_col)).agg(least.alias("_kept")), "kept")
+    # Few documents go, so most need not move to be kept.
+    unique = without_keys(docs.where(key.isNotNull()), ids.where("_kept = 0"), id_col)
+    if ids.where("_kept > 1").take(1):
         unique = unique.dropDuplicates([id_col])
     if docs.where(key.isNull()).take(1):
         unique = unique.unionByName(docs.where(key.isNull()).dropDuplicates([text_col]))

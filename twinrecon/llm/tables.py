@@ -26,17 +26,34 @@ def stored(df: DataFrame, name: str) -> DataFrame:
     return df.sparkSession.read.schema(df.schema).parquet(path)
 
 
+def _marks(wanted: DataFrame, key: str) -> tuple[DataFrame, Column, Column]:
+    """A bitmap of the keys in ``wanted``, the condition that joins it to rows, and whether their key is marked."""
+    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
+    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
+    marked = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
+    byte = F.conv(F.hex(F.substr("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
+    return F.broadcast(marked), bucket == F.col("_bucket"), F.getbit(byte, (bit % 8).cast("int")) == 1
+
+
 def probably_wanted(rows: DataFrame, wanted: DataFrame, key: str) -> DataFrame:
     """The rows whose ``key`` occurs in ``wanted``, and few others: put before a join, it keeps wide rows out of the shuffle.
 
     Keys are marked in a bitmap of fixed size, sent to every task.  Others are let
     through where they hash to a marked bit, so with far more keys than bits nearly all rows pass.
     """
-    place = F.pmod(F.xxhash64(key), F.lit(FILTER_BITS))
-    bucket, bit = F.bitmap_bucket_number(place), F.bitmap_bit_position(place)
-    marked = wanted.groupBy(bucket.alias("_bucket")).agg(F.bitmap_construct_agg(bit).alias("_bits"))
-    byte = F.conv(F.hex(F.substr("_bits", (F.floor(bit / 8) + 1).cast("int"), F.lit(1))), 16, 10).cast("int")
-    return rows.join(F.broadcast(marked), bucket == F.col("_bucket")).where(F.getbit(byte, (bit % 8).cast("int")) == 1).select(*rows.columns)
+    marked, same, found = _marks(wanted, key)
+    return rows.join(marked, same).where(found).select(*rows.columns)
+
+
+def without_keys(rows: DataFrame, unwanted: DataFrame, key: str) -> DataFrame:
+    """The rows whose ``key`` does not occur in ``unwanted``, NULL keys among them.
+
+    Only rows that :func:`probably_wanted` would let through are shuffled to find out.
+    """
+    marked, same, found = _marks(unwanted, key)
+    flagged = rows.join(marked, same, "left").withColumn("_found", F.coalesce(found, F.lit(False)))
+    doubtful = flagged.where("_found").select(*rows.columns).join(unwanted.select(key), key, "left_anti")
+    return flagged.where("not _found").select(*rows.columns).unionByName(doubtful.select(*rows.columns))
 
 
 def slice_of(key: Column, slices: int = SLICES) -> Column:
