@@ -1,5 +1,6 @@
 """Whole jobs: presence and value reconciliation, and running job specs."""
 
+from .daily import start_summary, update_summary
 from .presence import PresenceResult, PresenceSpec, reconcile_presence, run_presence
 from .specs import run_specs, validate_specs
 from .values import ValueResult, ValueSpec, reconcile_values, run_values
@@ -14,5 +15,7 @@ __all__ = [
     "run_presence",
     "run_specs",
     "run_values",
+    "start_summary",
+    "update_summary",
     "validate_specs",
 ]
