@@ -8,6 +8,7 @@ import os
 from twinrecon.operators.presence import near_matches, one_sided
 
 from .helpers import spark_rows
+from twinrecon.streaming.washes import materialize_once
 from twinrecon.streaming import (
     read_landing,
     read_near_matches,
@@ -114,3 +115,11 @@ def test_presence_counts_follow_arrivals_and_restart(spark, scratch):
     # A key that arrives again must not be taken off a second time.
     land(spark, landing, SECOND + FIRST[:1], "part2")
     assert counts() == first | {4: (0, 1), 5: (1, 1), 20: (0, 0), None: (0, 1)}
+
+
+def test_incomplete_copy_is_written_again(spark, scratch):
+    path = os.path.join(scratch, "copy")
+    assert materialize_once(spark.range(5), path).count() == 5
+    assert materialize_once(spark.range(9), path).count() == 5
+    os.remove(os.path.join(path, "_SUCCESS"))
+    assert materialize_once(spark.range(9), path).count() == 9

@@ -46,17 +46,18 @@ def read_landing(spark: SparkSession, folder: str, schema, file_glob: str | None
 
 
 def materialize_once(df: DataFrame, path: str) -> DataFrame:
-    """``df`` written once as Parquet at ``path`` and read from there; an existing copy is reused.
+    """``df`` written once as Parquet at ``path`` and read from there; an existing complete copy is reused.
 
     The static side of a stream-static job is otherwise recomputed from its
     source in every micro-batch; a restart finds the copy and reuses it.
     """
     spark = df.sparkSession
     try:
-        return spark.read.parquet(path)
+        # This file ends a write; without it, part of the copy may be missing.
+        spark.read.text(f"{path}/_SUCCESS")
     except AnalysisException:
         df.write.mode("overwrite").parquet(path)
-        return spark.read.parquet(path)
+    return spark.read.parquet(path)
 
 
 def right_only_rows(right_stream: DataFrame, left: DataFrame, keys: Sequence[str] = KEYS) -> DataFrame:
