@@ -43,6 +43,8 @@ CASES = {
     "source_type_confusion": (washes.source_type_confusion, washes.SOURCE_TYPE_CONFUSION_SQL),
     "family_confusion": (washes.family_confusion, washes.FAMILY_CONFUSION_SQL),
     "late_delivery_matches": (washes.late_delivery_matches, washes.LATE_DELIVERY_MATCHES_SQL),
+    "explain_one_sided": (washes.explain_one_sided_report, washes.EXPLAIN_ONE_SIDED_SQL),
+    "renamed_columns": (stats.renamed_columns, stats.RENAMED_COLUMNS_SQL),
     "verdict_counts": (stats.verdict_counts_report, stats.VERDICT_COUNTS_SQL),
     "truncate_to_day": (stats.truncate_to_day_report, stats.TRUNCATE_TO_DAY_SQL),
     "day_difference": (stats.day_difference_report, stats.DAY_DIFFERENCE_SQL),

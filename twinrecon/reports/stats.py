@@ -23,8 +23,10 @@ from ..operators.columns import (
     suffix_columns,
 )
 from ..operators.drift import nearest_missing_gap
+from ..operators.keys import find_keys
 from ..operators.neighbours import adjudicate, lost_events, repeated_events
 from ..operators.presence import flag_one_sided, one_sided
+from ..operators.renaming import counterpart_columns
 from ..operators.values import (
     MISMATCH_KINDS,
     align,
@@ -35,6 +37,7 @@ from ..operators.values import (
     shared_date_filter,
     verdict_counts_from_sides,
 )
+from ..plans.merging import run_merge
 from ..plans.values import ValueSpec, missing_date_gaps, reconcile_values, run_values
 from ..sources.csv import read_measure_reports, write_measure_reports
 from ..sources.storage import fresh_dir
@@ -792,3 +795,37 @@ SELECT measure, esn, event_date, value_left, value_right,
        CASE WHEN a AND b THEN 'both' WHEN a THEN 'left' WHEN b THEN 'right' ELSE 'neither' END AS backed
 FROM ({_disputes_sql(AFT)} UNION ALL {_disputes_sql(BFR)})
 """
+
+
+def find_keys_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """The smallest sets of shared columns that identify an event in both extracts."""
+    return find_keys(*_raw(spark, data_dir))
+
+
+def renamed_columns(spark: SparkSession, data_dir: str) -> DataFrame:
+    """For each column of either extract, the other's column that holds the same values for the same events."""
+    left, right = (cut_to_day(df, ["event_date"]) for df in _raw(spark, data_dir))
+    return counterpart_columns(left, right, KEYS)
+
+
+RENAMED_COLUMNS_SQL = """
+WITH l AS (SELECT row_number() OVER () AS i, * REPLACE (substr(event_date, 1, 10) AS event_date, CAST(_c0 AS VARCHAR) AS _c0) FROM engine_stats_left),
+r AS (SELECT row_number() OVER () AS j, * REPLACE (substr(event_date, 1, 10) AS event_date) FROM engine_stats_right),
+a AS (SELECT i, j FROM l JOIN r USING (esn, event_date)),
+lv AS (FROM (SELECT * EXCLUDE (esn, event_date) FROM l) UNPIVOT INCLUDE NULLS (v FOR c IN (COLUMNS(* EXCLUDE (i))))),
+rv AS (FROM (SELECT * EXCLUDE (esn, event_date) FROM r) UNPIVOT INCLUDE NULLS (w FOR d IN (COLUMNS(* EXCLUDE (j))))),
+p AS (SELECT c, d, coalesce(count(*) FILTER (v = w) / nullif(count(*) FILTER (v IS NOT NULL OR w IS NOT NULL), 0), 0) AS agreement
+      FROM a JOIN lv USING (i) JOIN rv USING (j) GROUP BY c, d),
+lc AS (SELECT column_name, column_index FROM duckdb_columns() WHERE table_name = 'engine_stats_left'),
+rc AS (SELECT column_name, column_index FROM duckdb_columns() WHERE table_name = 'engine_stats_right'),
+b AS (SELECT 'left' AS side, c AS column_name, d AS other, agreement, rc.column_index AS place FROM p JOIN rc ON rc.column_name = d
+      UNION ALL SELECT 'right', d, c, agreement, lc.column_index FROM p JOIN lc ON lc.column_name = c)
+SELECT side, column_name, CASE WHEN agreement > 0 THEN other END AS counterpart, agreement
+FROM b QUALIFY row_number() OVER (PARTITION BY side, column_name ORDER BY agreement DESC, other = column_name DESC, place) = 1
+"""
+
+
+def merged_stats(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Both extracts merged into one table of events, which is written next to the rows that name no event."""
+    left, right = (cut_to_day(df, ["event_date"]) for df in _raw(spark, data_dir))
+    return run_merge(left, right, KEYS, fresh_dir(spark, "merged_stats"))

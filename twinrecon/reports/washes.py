@@ -33,6 +33,7 @@ from ..operators.presence import (
     second_round_matches,
     tolerance_filter,
 )
+from ..operators.reasons import explain_one_sided
 from ..plans.presence import PresenceSpec, reconcile_presence, run_presence
 from ..sources.csv import read_extract, write_extract
 from ..sources.storage import fresh_dir
@@ -799,3 +800,28 @@ def merged_wash_history(spark: SparkSession, data_dir: str) -> DataFrame:
 
 
 STREAMING_PRESENCE_COUNTS_SQL = f"SELECT wash_day, left_only, right_only FROM ({DAILY_PRESENCE_COUNTS_SQL})"
+
+
+def explain_one_sided_report(spark: SparkSession, data_dir: str) -> DataFrame:
+    """Every one-sided wash row with the reason why the other extract has no such row."""
+    left, right = (df.select(*ROW_COLUMNS) for df in _sides(spark, data_dir))
+    return explain_one_sided(left, right, KEYS, GROUP, DATE)
+
+
+def _explained_sql(side: str, rows: str, residual: str, other: str) -> str:
+    day = sql_day("x.wash_date")
+    return f"""SELECT '{side}' AS side, {", ".join(ROW_COLUMNS)}, CASE
+    WHEN esn IS NULL OR wash_date IS NULL THEN 'incomplete'
+    WHEN {day} IS NULL THEN 'unreadable'
+    WHEN EXISTS (SELECT 1 FROM {other} o WHERE o.esn = x.esn AND {sql_day("o.wash_date")} = {day}) THEN 'same_day'
+    WHEN NOT EXISTS (SELECT 1 FROM {residual} o WHERE o.esn = x.esn AND o.wash_date = x.wash_date
+                     AND o.wash_type IS NOT DISTINCT FROM x.wash_type) THEN 'drifted'
+    WHEN NOT EXISTS (SELECT 1 FROM {other} o WHERE o.esn = x.esn) THEN 'unknown_engine' ELSE 'missing' END AS reason FROM {rows} x"""
+
+
+EXPLAIN_ONE_SIDED_SQL = f"""
+WITH {_residual_ctes()}
+{_explained_sql("left", "lo", "lres", "washes_right")}
+UNION ALL
+{_explained_sql("right", "ro", "rres", "washes_left")}
+"""
