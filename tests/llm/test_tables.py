@@ -233,3 +233,11 @@ def test_markup_address_and_host_decide_unclear_texts(spark):
     docs = spark.createDataFrame(pages, "doc_id long, text string, url string")
     found = {r.doc_id: r.language for r in language.identify_languages(docs, model, url_col="url").collect()}
     assert found == {1: "fr", 2: "fr", 3: "und"}
+
+
+def test_tiny_and_huge_vectors_are_found():
+    directions = np.random.default_rng(8).standard_normal((300, 8))
+    plain = neighbours.search_block(directions, directions[:5], 3)
+    for scale in (2.0**-900, 2.0**900):
+        for (rows, cosines), (others, same) in zip(neighbours.search_block(directions * scale, directions[:5], 3), plain):
+            assert rows.tolist() == others.tolist() and cosines.tolist() == same.tolist()

@@ -207,3 +207,18 @@ def test_passages_like_a_template_hold_a_telling_word():
     for pairs in templates:
         without = [p for p in pairs if words.isdisjoint(p.split())]
         assert len(without) < 2 / 3 * len(pairs)
+
+
+def test_rules_with_other_letters_equal_plain_expressions():
+    # Made-up rules and texts: letters beyond ASCII, and letters that match others when case is ignored.
+    patterns = ["contraseña=[0-9]+", "密码[:=][0-9]+", "(?i:token)=[0-9]", "(?i)CLAVÉ[0-9]", "(?ai:kiss)[0-9]", "(?i:x(?a:key))[0-9]", "[éè]té[0-9]"]
+    pieces = ["contraseña", "CONTRASEÑA", "密码", "to\u212aen", "TOKEN", "clavé", "Clavé", "CLAVE\u0301", "KISS", "ki\u017fs", "xkey", "X\u212aey", "été", "Été", "=", ":", "1", "23"]
+    texts = scrambled(pieces, 3000, 8, 7)
+    finder = secret_scan.SecretFinder(tuple(secret_scan.Rule(p, p) for p in patterns))
+    expected = [sorted((*m.span(), p) for p in patterns for m in re.finditer(p, text)) for text in texts]
+    assert [sorted(found) for found in finder.find(texts)] == expected
+    assert {kind for found in expected for _, _, kind in found} == set(patterns)
+
+
+def test_repeated_token_beginnings_are_read_once():
+    assert secret_scan.SecretFinder().find(["eyJ" * 400_000]) == [[]]

@@ -50,8 +50,14 @@ def _directions(dimensions: int, count: int, seed: int) -> np.ndarray:
     return np.concatenate(parts, axis=1)[:, :count]
 
 
+def _scaled(vectors: np.ndarray) -> np.ndarray:
+    """Vectors times powers of two that bring their largest component near 1: exact, and squares neither vanish nor overflow."""
+    return np.ldexp(vectors, -np.frexp(np.abs(vectors).max(1))[1][:, None])
+
+
 def search_block(vectors: np.ndarray, queries: np.ndarray, k: int, seed: int = 0) -> list[tuple[np.ndarray, np.ndarray]]:
     """For each query, rows of the ``k`` best vectors found and more if tied, with their cosines."""
+    vectors, queries = _scaled(vectors), _scaled(queries)
     norms = np.sqrt((vectors * vectors).sum(1))
     lengths = np.sqrt((queries * queries).sum(1))
     axes = _directions(vectors.shape[1], PROJECTIONS, seed)

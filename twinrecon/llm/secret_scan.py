@@ -32,7 +32,8 @@ class Rule(NamedTuple):
 
 
 # In the order in which kinds are listed where spans start together.  Letters stand for
-# ASCII letters; runs of hexadecimal digits are matched whole, so shorter ones never match.
+# ASCII letters; runs of hexadecimal digits and of token characters are matched from their start, so that
+# long ones are read once.
 RULES = (
     Rule(
         "assign",
@@ -44,7 +45,7 @@ RULES = (
     Rule("private_key", r"-----BEGIN [A-Z ]{0,40}PRIVATE KEY-----"),
     Rule("repository_token", r"gh[pousr]_[A-Za-z0-9]{36,}"),
     Rule("chat_token", r"xox[abprs]-[A-Za-z0-9-]{10,}"),
-    Rule("web_token", r"eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+"),
+    Rule("web_token", r"(?<![A-Za-z0-9_-])eyJ[A-Za-z0-9_-]{8,}+\.eyJ[A-Za-z0-9_-]{8,}+\.[A-Za-z0-9_-]+"),
 )
 
 # A query is None (anything may match), a trigram, or ("and" | "or", [queries]).
@@ -63,56 +64,81 @@ def _any_of(parts: list[Query]) -> Query:
 
 
 def _of_texts(texts: set[str]) -> Query:
-    """What holds for a match that contains one of these texts."""
-    return _any_of([_all_of([t[i : i + 3] for i in range(len(t) - 2)]) for t in sorted(texts)])
+    """What holds for a match that contains one of these texts.
 
+    Trigrams are three bytes of UTF-8, written as one character each.
+    """
+    units = [t.encode("utf-8", "surrogatepass").decode("latin-1") for t in sorted(texts)]
+    return _any_of([_all_of([t[i : i + 3] for i in range(len(t) - 2)]) for t in units])
+
+
+def _inner_flags(flags: int, added: int, removed: int) -> int:
+    """The flags inside a group that sets some of its own; ASCII and Unicode matching exclude each other."""
+    if added & (re.ASCII | re.UNICODE):
+        flags &= ~(re.ASCII | re.UNICODE)
+    return (flags | added) & ~removed
+
+
+def _character(code: int, flags: int) -> set[str] | None:
+    """The character as the index holds it, with ASCII letters in lower case.
 
-def _exact(op, arg) -> set[str] | None:
-    """All texts a part of an expression can match, lower-cased, where they are few."""
+    None where case is ignored beyond ASCII and the letter has forms there: k also matches the Kelvin sign.
+    """
+    character = chr(code)
+    if flags & re.IGNORECASE and not flags & re.ASCII:
+        if character.lower() in "iks" or not character.isascii() and character.lower() + character.upper() != 2 * character:
+            return None
+    return {character.lower() if character.isascii() else character}
+
+
+def _exact(op, arg, flags: int) -> set[str] | None:
+    """All texts a part of an expression can match, as the index holds them, where they are few."""
     if op is node.LITERAL:
-        return {chr(arg).lower()}
+        return _character(arg, flags)
     if op is node.IN and all(o is node.LITERAL for o, _ in arg) and len(arg) <= 8:
-        return {chr(a).lower() for _, a in arg}
+        found = [_character(a, flags) for _, a in arg]
+        return None if None in found else set().union(*found)
     if op is node.SUBPATTERN:
-        return _sequence(arg[-1])[0]
+        return _sequence(arg[-1], _inner_flags(flags, arg[1], arg[2]))[0]
     if op is node.BRANCH:
-        found = [_sequence(part)[0] for part in arg[1]]
+        found = [_sequence(part, flags)[0] for part in arg[1]]
         return None if None in found else set().union(*found)
     if op in (node.MAX_REPEAT, node.MIN_REPEAT, node.POSSESSIVE_REPEAT) and arg[1] == 1:
-        found = _sequence(arg[2])[0]
+        found = _sequence(arg[2], flags)[0]
         return found and found | ({""} if arg[0] == 0 else set())
     if op in (node.AT, node.ASSERT, node.ASSERT_NOT):
         return {""}
     return None
 
 
-def _required(op, arg) -> Query:
+def _required(op, arg, flags: int) -> Query:
     """The query of a part whose texts are too many to list."""
     if op is node.SUBPATTERN:
-        return _sequence(arg[-1])[1]
+        return _sequence(arg[-1], _inner_flags(flags, arg[1], arg[2]))[1]
     if op is node.BRANCH:
-        return _any_of([_sequence(part)[1] for part in arg[1]])
+        return _any_of([_sequence(part, flags)[1] for part in arg[1]])
     if op in (node.MAX_REPEAT, node.MIN_REPEAT, node.POSSESSIVE_REPEAT) and arg[0] > 0:
-        return _sequence(arg[2])[1]
+        return _sequence(arg[2], flags)[1]
     return None
 
 
-def _sequence(items) -> tuple[set[str] | None, Query]:
+def _sequence(items, flags: int) -> tuple[set[str] | None, Query]:
     """For parts in a row: all their texts where these are few, and the query that any match fulfils."""
     stretch, parts, whole = {""}, [], True
     for op, arg in items:
-        texts = _exact(op, arg)
+        texts = _exact(op, arg, flags)
         if texts is not None and len(texts) * len(stretch) <= MAX_ALTERNATIVES:
             stretch = {a + b for a, b in product(stretch, texts)}
             continue
-        parts += [_of_texts(stretch), _of_texts(texts) if texts else _required(op, arg)]
+        parts += [_of_texts(stretch), _of_texts(texts) if texts else _required(op, arg, flags)]
         stretch, whole = {""}, False
     return (stretch if whole else None), _all_of([*parts, _of_texts(stretch)])
 
 
 def trigram_query(pattern: str) -> Query:
     """The Boolean trigram query, in lower case, that every text matching ``pattern`` fulfils."""
-    return _sequence(parser.parse(pattern))[1]
+    parsed = parser.parse(pattern)
+    return _sequence(parsed, parsed.state.flags)[1]
 
 
 def _trigrams(query: Query) -> set[str]:
