@@ -22,7 +22,7 @@ from ..sources.storage import fresh_dir
 from .columns import shared_column_names
 
 # Values of a set that are counted first, about.
-FIRST_VALUES = 1_000
+FIRST_VALUES = 2_500
 # How much larger each share is than the one before.
 GROWTH = 16
 # Standard deviations by which an estimate may fall short of what a key needs.
