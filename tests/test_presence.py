@@ -333,3 +333,9 @@ def test_near_matches_have_no_cartesian_product(spark):
     plan = near_matches(lo, ro, GROUP, "wash_date")._jdf.queryExecution().executedPlan().toString()
     assert "CartesianProduct" not in plan and "NestedLoop" not in plan
     assert PresenceSpec().days == 7
+
+
+def test_one_sided_never_broadcasts_event_keys(spark):
+    rows = spark.createDataFrame([("1", "2020-01-01"), ("2", None)], "esn string, wash_date string")
+    for df in one_sided(rows, rows, ["esn", "wash_date"]):
+        assert "BroadcastHashJoin" not in df._jdf.queryExecution().executedPlan().toString()
