@@ -7,7 +7,7 @@ import random
 from collections import Counter
 
 from twinrecon.operators import keys
-from twinrecon.operators.identity import mistyped_entities, renumbered_entities
+from twinrecon.operators.identity import _histories, _met, mistyped_entities, renumbered_entities
 from twinrecon.operators.renaming import counterpart_columns
 from twinrecon.plans.merging import run_merge
 from twinrecon.plans.residuals import residual_changes, store_residuals
@@ -117,3 +117,23 @@ def test_changed_residuals(spark, scratch):
         for name, a, b in (("before", yesterday, []), ("now", today, partner))
     ]
     assert {(r.side, r.esn, r.change) for r in residual_changes(*runs).collect()} == {("left", "1", "open"), ("left", "2", "settled"), ("left", "3", "new")}
+
+
+def test_renumbered_entities_equal_brute_force_and_few_meet(spark):
+    draw = random.Random(5)
+    sides = []
+    for side in "lr":
+        histories = {f"{side}{i}": set(draw.sample(range(150), draw.randint(1, 12))) for i in range(150)}
+        sides.append(histories)
+    # Some right histories are left ones with events left out and added, down to an overlap of exactly a half.
+    for i in range(0, 150, 3):
+        kept = sorted(sides[0][f"l{i}"])
+        sides[1][f"r{i}"] = set(kept[: (len(kept) + 1) // 2]) if i % 2 else {*kept, *range(200, 200 + len(kept))}
+    left, right = (spark.createDataFrame([(e, d) for e, days in s.items() for d in days], "esn string, day int") for s in sides)
+    expected = {
+        (a, b, len(x & y), len(x & y) / len(x | y)) for a, x in sides[0].items() for b, y in sides[1].items() if 2 * len(x & y) >= len(x | y)
+    }
+    assert {tuple(r) for r in renumbered_entities(left, right, "esn", ["day"]).collect()} == expected
+    lefts, rights = _histories(left.withColumnRenamed("esn", "a"), "a", ["day"], "left"), _histories(right.withColumnRenamed("esn", "b"), "b", ["day"], "right")
+    share_an_event = sum(bool(x & y) for x in sides[0].values() for y in sides[1].values())
+    assert _met(lefts, rights, "a", "b", 0.5).count() < share_an_event / 5

@@ -4,7 +4,7 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import Column, DataFrame, Window
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from .._compat import to_col
@@ -40,37 +40,58 @@ def mistyped_entities(left: DataFrame, right: DataFrame, keys: Sequence[str], en
     return met.where(F.levenshtein(to_col(a), to_col(b)) == 1).select(a, b, *[to_col(c) for c in same]).distinct()
 
 
+def _histories(rows: DataFrame, entity: str, event: Sequence[str], side: str) -> DataFrame:
+    """Each entity's number of distinct events and their codes, in an order that all histories follow."""
+    ordered = F.sort_array(F.collect_list(F.struct(F.xxhash64(*event).alias("code"), *event)))
+    found = rows.groupBy(entity).agg(ordered.getField("code").alias(f"events_{side}"))
+    return found.withColumn(f"size_{side}", F.size(f"events_{side}"))
+
+
+def _met(lefts: DataFrame, rights: DataFrame, a: str, b: str, least_overlap: float) -> DataFrame:
+    """Pairs of entities ``a`` and ``b`` that may overlap enough: those with a triple of nearby events in common."""
+    reach = int(2 / least_overlap + 1e-9)
+    places = [(i, j) for i in range(1, reach) for j in range(i + 1, reach + 1)]
+
+    def triples(histories: DataFrame, entity: str, side: str) -> DataFrame:
+        events, size = F.col(f"events_{side}"), F.col(f"size_{side}")
+
+        def at(place: Column) -> Column:
+            return F.get(events, place % size)
+
+        of_event = F.transform(events, lambda e, i: F.array(*[F.xxhash64(e, at(i + j), at(i + k)) for j, k in places]))
+        return histories.select(entity, f"size_{side}", F.explode(F.array_distinct(F.flatten(of_event))).alias("triple"))
+
+    small, large = F.least("size_left", "size_right"), F.greatest("size_left", "size_right")
+    met = triples(lefts, a, "left").join(triples(rights, b, "right").hint("merge"), "triple")
+    return met.where(small >= large * least_overlap).select(a, b).distinct()
+
+
 def renumbered_entities(left: DataFrame, right: DataFrame, entity: str, event: Sequence[str], least_overlap: float = 0.5) -> DataFrame:
     """``<entity>_left``, ``<entity>_right``, ``shared``, ``overlap``: unknown entities with much the same history.
 
     An entity is unknown if the other side lacks it.  Its history is the set of its distinct ``event``
     values without NULLs.  The overlap of two histories is the number of events in both, divided by those in either.
 
-    Two histories that overlap enough share one of the rarest events of each: with n events and overlap t, one of the n - tn + 1 rarest.
-    Only entities that meet there are compared, so events that many entities have in common bring few together.
+    Put the events of two histories in one order and read them round and round.  If a share t of them is in both histories,
+    some three successive shared events lie at most 2 / t places apart, in each history too.  So an equality join on such triples
+    finds all pairs, while other histories, even of events that many entities have in common, seldom meet.
     """
     event = list(event)
     a, b = f"{entity}_left", f"{entity}_right"
     left_only, right_only = one_sided(left, right, [entity])
-    histories = distinct_keys(left_only, [entity, *event]).withColumn("side", F.lit("left")).unionByName(
-        distinct_keys(right_only, [entity, *event]).withColumn("side", F.lit("right"))
-    )
-    owners = histories.groupBy(*event).agg(F.count("*").alias("owners"))
-    own = Window.partitionBy("side", entity)
-    ranked = histories.join(owners, event).select(
-        "side", entity, *event, F.count("*").over(own).alias("size"), F.row_number().over(own.orderBy("owners", *event)).alias("rank")
-    )
-    # The small number keeps rounding from cutting a prefix short.
-    telling = ranked.where(F.col("rank") <= F.col("size") - F.ceil(F.col("size") * least_overlap - 1e-9) + 1)
+    left_rows, right_rows = (distinct_keys(df, [entity, *event]) for df in (left_only, right_only))
+    lefts = _histories(left_rows.withColumnRenamed(entity, a), a, event, "left")
+    rights = _histories(right_rows.withColumnRenamed(entity, b), b, event, "right")
+    met = _met(lefts, rights, a, b, least_overlap)
 
-    def of(df: DataFrame, side: str, name: str) -> DataFrame:
-        return df.where(F.col("side") == side).select(F.col(entity).alias(name), *event, F.col("size").alias(f"size_{side}"))
+    def overlap(shared: Column) -> Column:
+        return shared / (F.col("size_left") + F.col("size_right") - shared)
 
-    small, large = F.least("size_left", "size_right"), F.greatest("size_left", "size_right")
-    met = of(telling, "left", a).join(of(telling, "right", b), event).where(small >= large * least_overlap).select(a, b).distinct()
+    # Codes sort out nearly all pairs; the events themselves decide.
+    alike = met.join(lefts.hint("merge"), a).join(rights.hint("merge"), b)
+    alike = alike.where(overlap(F.size(F.array_intersect("events_left", "events_right"))) >= least_overlap).select(a, b, "size_left", "size_right")
     shared = (
-        met.join(of(ranked, "left", a), a).join(of(ranked, "right", b), [b, *event])
+        alike.join(left_rows.withColumnRenamed(entity, a), a).join(right_rows.withColumnRenamed(entity, b), [b, *event])
         .groupBy(a, b, "size_left", "size_right").agg(F.count("*").alias("shared"))
     )
-    overlap = F.col("shared") / (F.col("size_left") + F.col("size_right") - F.col("shared"))
-    return shared.select(a, b, "shared", overlap.alias("overlap")).where(F.col("overlap") >= least_overlap)
+    return shared.select(a, b, "shared", overlap(F.col("shared")).alias("overlap")).where(F.col("overlap") >= least_overlap)
