@@ -5,7 +5,10 @@ from __future__ import annotations
 import datetime as dt
 import os
 
+import pytest
+
 from twinrecon.operators.presence import near_matches, one_sided
+from twinrecon.reports import streams
 
 from .helpers import spark_rows
 from twinrecon.streaming.washes import materialize_once
@@ -123,3 +126,13 @@ def test_incomplete_copy_is_written_again(spark, scratch):
     assert materialize_once(spark.range(9), path).count() == 5
     os.remove(os.path.join(path, "_SUCCESS"))
     assert materialize_once(spark.range(9), path).count() == 9
+
+
+@pytest.mark.parametrize("report", ["streaming_near_matches"])
+def test_small_files_share_a_batch(spark, scratch, monkeypatch, report):
+    spark.createDataFrame(LEFT, LEFT_SCHEMA).write.parquet(os.path.join(scratch, "washes_left.parquet"))
+    spark.createDataFrame(FIRST + SECOND, SCHEMA).repartition(4).write.parquet(os.path.join(scratch, "washes_right.parquet"))
+    monkeypatch.setattr(streams, "fresh_dir", lambda spark, name: os.path.join(scratch, "work"))
+    assert getattr(streams, report)(spark, scratch).count() > 0
+    commits = os.listdir(os.path.join(scratch, "work", "checkpoint", "commits"))
+    assert [c for c in commits if c.isdigit()] == ["0"]

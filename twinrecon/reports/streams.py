@@ -24,13 +24,16 @@ from ..streaming.washes import (
     start_right_only,
 )
 
+# Enough for a batch's fixed costs not to count; its rows are spread over all executors.
+BYTES_PER_BATCH = 1 << 30
+
 
 def _right_stream(spark: SparkSession, data_dir: str) -> DataFrame:
     path = table_path(data_dir, WASHES_RIGHT)
     schema = read_table(spark, data_dir, WASHES_RIGHT).schema
     if os.path.isdir(path):
-        return read_landing(spark, path, schema)
-    return read_landing(spark, os.path.dirname(path), schema, file_glob=os.path.basename(path))
+        return read_landing(spark, path, schema, bytes_per_batch=BYTES_PER_BATCH)
+    return read_landing(spark, os.path.dirname(path), schema, file_glob=os.path.basename(path), bytes_per_batch=BYTES_PER_BATCH)
 
 
 def streaming_right_only(spark: SparkSession, data_dir: str) -> DataFrame:

@@ -33,13 +33,21 @@ KEYS = ("esn", "wash_date")
 GROUP = ("esn", "wash_type")
 
 
-def read_landing(spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1) -> DataFrame:
+def read_landing(
+    spark: SparkSession, folder: str, schema, file_glob: str | None = None, files_per_batch: int = 1, bytes_per_batch: int | None = None
+) -> DataFrame:
     """Read Parquet files arriving in ``folder`` as a stream, oldest files first.
 
     ``file_glob`` restricts the files considered (for a folder shared with
-    other tables); ``files_per_batch`` bounds each micro-batch.
+    other tables); ``files_per_batch`` bounds each micro-batch.  With
+    ``bytes_per_batch`` their total size bounds it instead, so that a backlog
+    of many files takes few batches: each one reads the static side again.
     """
-    reader = spark.readStream.schema(schema).option("maxFilesPerTrigger", files_per_batch).option("latestFirst", "false")
+    reader = spark.readStream.schema(schema).option("latestFirst", "false")
+    if bytes_per_batch:
+        reader = reader.option("maxBytesPerTrigger", bytes_per_batch)
+    else:
+        reader = reader.option("maxFilesPerTrigger", files_per_batch)
     if file_glob:
         reader = reader.option("pathGlobFilter", file_glob)
     return reader.parquet(folder)
