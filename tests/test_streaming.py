@@ -128,7 +128,7 @@ def test_incomplete_copy_is_written_again(spark, scratch):
     assert materialize_once(spark.range(9), path).count() == 9
 
 
-@pytest.mark.parametrize("report", ["streaming_near_matches", "streaming_presence_counts", "streaming_daily_counts"])
+@pytest.mark.parametrize("report", ["streaming_near_matches", "streaming_presence_counts", "streaming_daily_counts", "streaming_right_only"])
 def test_small_files_share_a_batch(spark, scratch, monkeypatch, report):
     spark.createDataFrame(LEFT, LEFT_SCHEMA).write.parquet(os.path.join(scratch, "washes_left.parquet"))
     spark.createDataFrame(FIRST + SECOND, SCHEMA).repartition(4).write.parquet(os.path.join(scratch, "washes_right.parquet"))
