@@ -6,6 +6,7 @@ import os
 
 import pytest
 
+from twinrecon.operators import values
 from twinrecon.operators.values import align, measure_reports, prepare_sides, verdict_counts
 from twinrecon.plans.values import ValueSpec, reconcile_values, run_values
 from twinrecon.sources.csv import read_extract
@@ -99,3 +100,17 @@ def test_verdict_counts_sum_to_aligned_rows(spark):
     aligned = align(lp, rp, ["esn", "event_date"])
     got = {r.measure: (r.not_matched, r.matched) for r in verdict_counts(aligned, ["m1", "kind"]).collect()}
     assert got == {"m1": (2, 2), "kind": (3, 1)}
+
+
+@pytest.mark.parametrize("pairs", [0, 3, 100])
+def test_counts_from_sides_equal_aligned_rows_however_keys_are_joined(spark, monkeypatch, pairs):
+    monkeypatch.setattr(values, "PAIRS_PER_KEY", pairs)
+    rows = [(k, v, v if i % 2 else None, k[:1]) for k, n in (("a", 1), ("b", 2), ("c", 5)) for i, v in enumerate("xyxzz"[:n])] + [(None, "x", "x", None)]
+    left = spark.createDataFrame(rows, "k string, m string, n string, g string")
+    right = spark.createDataFrame([*rows[1:], ("a", "x", None, "q"), ("d", "x", "x", "d")], left.schema)
+    aligned = values.align(left, right, ["k"])
+    expected = {tuple(r) for r in values.verdict_counts(aligned, ["m", "n"]).collect()}
+    found = values.verdict_counts_from_sides(left, right, ["k"], ["m", "n"])
+    assert {(r.measure, r.not_matched, r.matched) for r in found.collect()} == expected
+    split = values.verdict_counts_from_sides(left, right, ["k"], ["m", "n"], "g").groupBy("measure").sum("matched").collect()
+    assert {tuple(r) for r in split} == {(m, n) for m, _, n in expected}

@@ -17,6 +17,8 @@ from ..functions import match_verdict, percent_difference
 from .columns import cut_to_day, drop_index_column, shared_column_names
 
 SUFFIXES = ("_left", "_right")
+# A key with more pairs of rows than this has its values counted before they are joined.
+PAIRS_PER_KEY = 16
 
 
 def prepare_sides(
@@ -243,7 +245,7 @@ def verdict_counts_from_sides(
     for k in keys:
         present = present & F.col(quote(k)).isNotNull()
     lk = left.where(present).groupBy(*keys, *extra).agg(F.count(F.lit(1)).alias("__nl"))
-    rk = right.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__nr"))
+    rk = right.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__nr")).hint("merge")
     aligned = lk.join(rk, keys, "inner").groupBy(*by_cols).agg(F.sum(F.col("__nl") * F.col("__nr")).alias("aligned_rows"))
 
     # Measures travel as small integer ids through the shuffles and get their names back at the end.
@@ -259,6 +261,22 @@ def verdict_counts_from_sides(
             .where(F.col("value").isNotNull())
         )
 
+    # Rows of a key with few pairs meet whole, which shuffles each key once rather than once for every measure.
+    pairs = left.where(present).groupBy(*keys).agg(F.count(F.lit(1)).alias("__nl")).join(rk, keys, "inner")
+    hot = pairs.where(F.col("__nl") * F.col("__nr") > PAIRS_PER_KEY).select(*keys)
+    values = [F.col(quote(m)).cast("string").alias(f"__v{i}") for i, m in enumerate(measures)]
+    others = [F.col(quote(m)).cast("string").alias(f"__w{i}") for i, m in enumerate(measures)]
+    lw = left.where(present).select(*[to_col(c) for c in [*keys, *extra]], *values).join(hot, keys, "left_anti")
+    rw = right.where(present).select(*[to_col(k) for k in keys], *others)
+    equal = lw.join(rw.hint("merge"), keys, "inner").groupBy(*by_cols).agg(
+        *[F.count_if(F.col(f"__v{i}") == F.col(f"__w{i}")).alias(f"__m{i}") for i in range(len(measures))]
+    )
+    few = equal.select(
+        *[to_col(c) for c in by_cols],
+        F.inline(F.array(*[F.struct(F.lit(i).alias("measure"), F.col(f"__m{i}").alias("matched")) for i in range(len(measures))])),
+    )
+    left, right = left.join(hot, keys, "left_semi"), right.join(hot, keys, "left_semi")
+
     lv = long(left, extra).groupBy(*keys, *extra, "measure", "value").agg(F.count(F.lit(1)).alias("__nl"))
     rv = long(right, []).groupBy(*keys, "measure", "value").agg(F.count(F.lit(1)).alias("__nr"))
     matched = (
@@ -266,6 +284,7 @@ def verdict_counts_from_sides(
         .groupBy(*by_cols, "measure")
         .agg(F.sum(F.col("__nl") * F.col("__nr")).alias("matched"))
     )
+    matched = matched.unionByName(few).groupBy(*by_cols, "measure").agg(F.sum("matched").alias("matched"))
     per_measure = aligned.select(
         *[to_col(c) for c in by_cols],
         F.coalesce(F.col("aligned_rows"), F.lit(0)).alias("aligned_rows"),
