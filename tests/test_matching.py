@@ -6,7 +6,9 @@ import itertools
 import random
 from collections import Counter
 
-from twinrecon.operators import keys
+import pytest
+
+from twinrecon.operators import keys, renaming
 from twinrecon.operators.identity import _histories, _met, mistyped_entities, renumbered_entities
 from twinrecon.operators.renaming import counterpart_columns
 from twinrecon.plans.merging import run_merge
@@ -70,6 +72,16 @@ def test_counterpart_columns(spark):
     assert {tuple(r) for r in found.collect()} == expected
 
 
+@pytest.mark.parametrize("pairs", [0, 3])
+def test_counterpart_columns_however_rows_meet(spark, monkeypatch, pairs):
+    rng = random.Random(5)
+    left = spark.createDataFrame(random_rows(rng, 40, ["kl", "12", ["x", "y", None], ["x", "z", None]]), "k string, d string, p string, q string")
+    right = spark.createDataFrame(random_rows(rng, 30, ["klm", "12", ["x", "z", None], ["x", "y", ""]]), "k string, d string, q string, s string")
+    expected = {tuple(r) for r in counterpart_columns(left, right, ["k", "d"]).collect()}
+    monkeypatch.setattr(renaming, "PAIRS_PER_KEY", pairs)
+    assert {tuple(r) for r in counterpart_columns(left, right, ["k", "d"]).collect()} == expected
+
+
 def test_serials_one_edit_apart(spark):
     # Made-up serials, with an empty one and characters of several bytes.
     lefts = [("12345", "d"), ("12é45", "d"), ("", "d"), ("1 2", "d"), ("777", "e"), (None, "d"), ("12345", "d")]

@@ -4,25 +4,54 @@ from __future__ import annotations
 
 from collections.abc import Sequence
 
-from pyspark.sql import DataFrame, Window
+from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from .._compat import to_col
 
+# A key with more aligned rows than this has its values counted before they meet.
+PAIRS_PER_KEY = 1_000
 
-def _cells(df: DataFrame, keys: Sequence[str], names: Sequence[str], side: str) -> DataFrame:
-    """How often each value stands in each column (numbered from 1) for each key.
 
-    Column 0 stands for the rows themselves.
-    """
-    texts = [F.lit("row"), *[to_col(c).cast("string") for c in names]]
+def _texts(names: Sequence[str]) -> list[Column]:
+    """The values of a row's columns as text, numbered from 1; number 0 stands for the row itself."""
+    return [F.lit("row"), *[to_col(c).cast("string") for c in names]]
+
+
+def _cells(df: DataFrame, keys: Sequence[str], names: Sequence[str], side: str) -> DataFrame:
+    """How often each value stands in each column for each key."""
     cells = [
-        F.struct(F.lit(i).alias(side), F.coalesce(t, F.lit("")).alias("value"), t.isNull().alias("is_null")) for i, t in enumerate(texts)
+        F.struct(F.lit(i).alias(side), F.coalesce(t, F.lit("")).alias("value"), t.isNull().alias("is_null")) for i, t in enumerate(_texts(names))
     ]
-    rows = df.dropna(subset=list(keys)).select(*[to_col(k) for k in keys], F.inline(F.array(*cells)))
+    rows = df.select(*[to_col(k) for k in keys], F.inline(F.array(*cells)))
     return rows.groupBy(*keys, "value", "is_null", side).agg(F.count("*").alias(f"{side}_rows"))
 
 
+def _equal_columns(left: DataFrame, right: DataFrame, keys: Sequence[str], names: dict[str, list[str]]) -> DataFrame:
+    """``left``, ``right``, ``is_null``, ``rows``: in how many aligned rows two columns hold equal text, or both none.
+
+    Whole rows meet, so each is shuffled once.  Keys with many aligned rows are few enough to send to every task.
+    """
+    left, right = left.dropna(subset=list(keys)), right.dropna(subset=list(keys))
+    sizes = [df.groupBy(*keys).agg(F.count("*").alias(n)) for df, n in ((left, "left_rows"), (right, "right_rows"))]
+    rows = F.col("left_rows") * F.col("right_rows")
+    large = F.broadcast(sizes[0].join(sizes[1].hint("merge"), list(keys)).where(rows > PAIRS_PER_KEY).select(*keys))
+
+    whole = [
+        df.join(large, list(keys), "left_anti").select(*[to_col(k) for k in keys], F.array(*_texts(names[s])).alias(s))
+        for s, df in (("left", left), ("right", right))
+    ]
+    others = F.transform("right", lambda t, i: F.struct(i.alias("right"), t.alias("text")))
+    equal = F.transform("left", lambda t, i: F.transform(
+        F.filter("others", lambda o: o["text"].eqNullSafe(t)), lambda o: F.struct(i.alias("left"), o["right"].alias("right"), t.isNull().alias("is_null"))
+    ))
+    met = whole[0].join(whole[1].hint("merge"), list(keys)).select("left", others.alias("others")).select(F.inline(F.flatten(equal)))
+
+    cells = [_cells(df.join(large, list(keys), "left_semi"), keys, names[s], s) for s, df in (("left", left), ("right", right))]
+    counted = cells[0].join(cells[1], [*keys, "value", "is_null"]).select("left", "right", "is_null", rows.alias("rows"))
+    return met.groupBy("left", "right", "is_null").agg(F.count("*").alias("rows")).unionByName(counted)
+
+
 def counterpart_columns(left: DataFrame, right: DataFrame, keys: Sequence[str]) -> DataFrame:
     """``side``, ``column_name``, ``counterpart``, ``agreement``: for each column, the other side's column most like it.
 
@@ -30,13 +59,11 @@ def counterpart_columns(left: DataFrame, right: DataFrame, keys: Sequence[str])
     rows where both hold equal text, divided by those where either holds any.  Of equally good columns, that of the
     same name comes first, then the first in its table.  Columns that agree with none have no counterpart and agreement 0.
 
-    Values meet in an equality join per key, so a key with many rows costs as much as its distinct values.
+    A key with many aligned rows costs as much as its distinct values.
     """
     names = {s: [c for c in df.columns if c not in keys] for s, df in (("left", left), ("right", right))}
-    cells = _cells(left, keys, names["left"], "left").join(_cells(right, keys, names["right"], "right"), [*keys, "value", "is_null"])
-    rows = F.col("left_rows") * F.col("right_rows")
-    pairs = cells.groupBy("left", "right").agg(
-        F.sum(F.when(~F.col("is_null"), rows)).alias("equal"), F.coalesce(F.sum(F.when(F.col("is_null"), rows)), F.lit(0)).alias("neither")
+    pairs = _equal_columns(left, right, keys, names).groupBy("left", "right").agg(
+        F.sum(F.when(~F.col("is_null"), F.col("rows"))).alias("equal"), F.coalesce(F.sum(F.when(F.col("is_null"), F.col("rows"))), F.lit(0)).alias("neither")
     )
     # One line per pair of columns is left from here on.
     aligned = F.max(F.when((F.col("left") == 0) & (F.col("right") == 0), F.col("equal"))).over(Window.partitionBy(F.lit(0)))
