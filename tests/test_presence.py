@@ -303,6 +303,12 @@ def test_drift_clusters_match_union_find(spark, seed):
     assert got == brute_clusters(lo, ro)
 
 
+def test_summary_attributes_columns_once(spark):
+    left, right = frame(spark, random_rows(21, 40)), frame(spark, random_rows(22, 40))
+    plan = reconcile_presence(left, right).summary._jdf.queryExecution().optimizedPlan().toString()
+    assert sum("Expand [" in line and "__c0" in line for line in plan.splitlines()) == 1
+
+
 def test_run_presence_writes_reports(spark, scratch):
     lrows, rrows = random_rows(21, 40), random_rows(22, 40)
     left, right = frame(spark, lrows), frame(spark, rrows)
