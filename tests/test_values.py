@@ -3,8 +3,10 @@
 from __future__ import annotations
 
 import os
+from dataclasses import replace
 
 import pytest
+from pyspark.sql import functions as F
 
 from twinrecon.operators import values
 from twinrecon.operators.values import align, measure_reports, prepare_sides, verdict_counts
@@ -85,6 +87,19 @@ def test_run_values_writes_one_folder_per_measure(spark, scratch):
     assert [(g.event_date_left, g.event_date_right, g.date_diff) for g in gaps] == [("2020-01-05", "2020-02-04", "-30")]
 
 
+@pytest.mark.parametrize("how", ["key"])
+def test_wide_report_is_compressed_and_whole(spark, scratch, how):
+    left, right = sides(spark, [(0, "A", "2020-01-01", None, "12", "W,\"W", None), (1, "B", "2020-01-01", None, "", "WW", None)],
+                        [("A", "2020-01-01", "WW", "8", None, None), ("A", "2020-01-01", "FW", None, None, None)])
+    spec = replace(SPEC, align=how)
+    run_values(left, right, scratch, spec)
+    path = os.path.join(scratch, "consolidated")
+    assert {f.split(".", 1)[1] for f in os.listdir(path) if f.startswith("part-")} == {"csv.gz"}
+    lazy = reconcile_values(left, right, spec).consolidated
+    expected = lazy.select(*[F.col(c).cast("string") for c in lazy.columns]).collect()
+    assert sorted(map(str, read_extract(spark, path).collect())) == sorted(map(str, expected))
+
+
 def test_missing_measure_fails_before_writing(spark, scratch):
     left, right = sides(spark, [], [])
     with pytest.raises(ValueError):
