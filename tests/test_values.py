@@ -87,7 +87,7 @@ def test_run_values_writes_one_folder_per_measure(spark, scratch):
     assert [(g.event_date_left, g.event_date_right, g.date_diff) for g in gaps] == [("2020-01-05", "2020-02-04", "-30")]
 
 
-@pytest.mark.parametrize("how", ["key"])
+@pytest.mark.parametrize("how", ["key", "date"])
 def test_wide_report_is_compressed_and_whole(spark, scratch, how):
     left, right = sides(spark, [(0, "A", "2020-01-01", None, "12", "W,\"W", None), (1, "B", "2020-01-01", None, "", "WW", None)],
                         [("A", "2020-01-01", "WW", "8", None, None), ("A", "2020-01-01", "FW", None, None, None)])
