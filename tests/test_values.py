@@ -10,6 +10,7 @@ from pyspark.sql import functions as F
 
 from twinrecon.operators import values
 from twinrecon.operators.values import align, measure_reports, prepare_sides, verdict_counts
+from twinrecon.plans import values as value_plans
 from twinrecon.plans.values import ValueSpec, reconcile_values, run_values
 from twinrecon.sources.csv import read_extract
 
@@ -129,3 +130,26 @@ def test_counts_from_sides_equal_aligned_rows_however_keys_are_joined(spark, mon
     assert {(r.measure, r.not_matched, r.matched) for r in found.collect()} == expected
     split = values.verdict_counts_from_sides(left, right, ["k"], ["m", "n"], "g").groupBy("measure").sum("matched").collect()
     assert {tuple(r) for r in split} == {(m, n) for m, _, n in expected}
+
+
+@pytest.mark.parametrize("how", ["key", "date"])
+def test_extracts_that_meet_once_give_one_sided_and_aligned_rows(spark, scratch, monkeypatch, how):
+    left, right = sides(
+        spark,
+        [(0, "A", "2020-01-01", None, "5", "WW", None), (1, "A", "2020-01-01", None, "6", None, None), (2, "B", "2020-01-02", None, "5", "WW", None),
+         (3, None, "2020-01-01", None, "1", "WW", None), (4, None, "2020-01-01", None, "1", "WW", None), (5, "C", None, None, "2", "WW", None)],
+        [("A", "2020-01-01", "WW", "5", None, None), ("A", "2020-01-01", "WW", "7", None, None), (None, "2020-01-01", "WW", "1", None, None),
+         ("D", "2020-01-02", "WW", None, None, None), ("C", None, "WW", "2", None, None)],
+    )
+    spec, met = replace(SPEC, align=how), []
+    monkeypatch.setattr(value_plans, "meet", lambda *args: met.append(values.meet(*args)) or met[-1])
+    summary = run_values(left, right, scratch, spec)
+    lazy = reconcile_values(left, right, spec)
+    assert summary.orderBy("position").collect() == lazy.summary.orderBy("position").collect()
+    for name in ("left_only", "right_only", "consolidated"):
+        expected = getattr(lazy, name)
+        written = read_extract(spark, os.path.join(scratch, name))
+        assert written.columns == expected.columns
+        expected = expected.select(*[F.col(c).cast("string") for c in expected.columns])
+        assert sorted(map(str, written.collect())) == sorted(map(str, expected.collect()))
+    assert len(met) == 1
