@@ -13,6 +13,7 @@ from twinrecon.operators.identity import _histories, _met, mistyped_entities, re
 from twinrecon.operators.renaming import counterpart_columns
 from twinrecon.plans.merging import run_merge
 from twinrecon.plans.residuals import residual_changes, store_residuals
+from twinrecon.sources.storage import fresh_dir
 
 
 def random_rows(rng, n, choices):
@@ -149,3 +150,14 @@ def test_renumbered_entities_equal_brute_force_and_few_meet(spark):
     lefts, rights = _histories(left.withColumnRenamed("esn", "a"), "a", ["day"], "left"), _histories(right.withColumnRenamed("esn", "b"), "b", ["day"], "right")
     share_an_event = sum(bool(x & y) for x in sides[0].values() for y in sides[1].values())
     assert _met(lefts, rights, "a", "b", 0.5).count() < share_an_event / 5
+
+
+def test_key_search_stores_rows_without_their_hashes(spark, monkeypatch):
+    paths = []
+    monkeypatch.setattr(keys, "fresh_dir", lambda *args: paths.append(fresh_dir(*args)) or paths[-1])
+    rows = spark.createDataFrame([("1", "x"), ("2", "x"), ("2", "x")], "a string, b string")
+    assert [tuple(r) for r in keys.find_keys(rows, rows).collect()] == [("a", 1, 2, 2, 2)]
+    for path in paths:
+        stored = spark.read.parquet(path)
+        assert stored.columns == ["is_left", "values"]
+        assert stored.count() == 4

@@ -85,18 +85,23 @@ def find_keys(left: DataFrame, right: DataFrame, share: float = 0.99) -> DataFra
     """
     names = shared_column_names(left, right)
     values = [to_col(c).cast("string") for c in names]
-    hashes = [F.xxhash64(F.lit(i), v, v.isNull()) for i, v in enumerate(values)]
-    path = fresh_dir(left.sparkSession, "distinct_rows")
+    spark = left.sparkSession
     sides = [
-        df.select(*[v.alias(c) for c, v in zip(names, values)]).distinct()
-        .select(F.lit(is_left).alias("is_left"), F.array(*values).alias("values"), F.array(*hashes).alias("hashes"))
+        df.select(*[v.alias(c) for c, v in zip(names, values)]).distinct().select(F.lit(is_left).alias("is_left"), F.array(*values).alias("values"))
         for is_left, df in ((True, left), (False, right))
     ]
-    # Every row is counted under many sets: few rows are already work for all cores.
-    spark = left.sparkSession
-    tasks = max(spark.sparkContext.defaultParallelism, int(spark.conf.get("spark.sql.shuffle.partitions")))
-    sides[0].unionByName(sides[1]).repartition(tasks).write.parquet(path)
-    rows = spark.read.parquet(path)
+    path = fresh_dir(spark, "distinct_rows")
+    sides[0].unionByName(sides[1]).write.parquet(path)
+    stored = spark.read.parquet(path)
+    cores = spark.sparkContext.defaultParallelism
+    if len(stored.inputFiles()) < cores:
+        # Every row is counted under many sets: few rows are already work for all cores.
+        path = fresh_dir(spark, "distinct_rows")
+        stored.repartition(max(cores, int(spark.conf.get("spark.sql.shuffle.partitions")))).write.parquet(path)
+        stored = spark.read.parquet(path)
+    # Hashes hardly compress, so they are taken anew for every count rather than moved and stored with the rows.
+    each = [F.col("values")[i] for i in range(len(names))]
+    rows = stored.withColumn("hashes", F.array(*[F.xxhash64(F.lit(i), v, v.isNull()) for i, v in enumerate(each)]))
 
     distinct = [F.approx_count_distinct(F.col("hashes")[i], 0.02) for i in range(len(names))]
     sizes = {r.is_left: r for r in rows.groupBy("is_left").agg(F.count("*").alias("n"), F.array(*distinct).alias("distinct")).collect()}
